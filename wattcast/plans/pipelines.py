@@ -1,0 +1,171 @@
+"""End-to-end jobs: train and save the forecaster, validate it on the held-out
+week, check a save/load round trip, and publish forecasts for requests.
+
+Training follows the reference workflow: build the hourly training table,
+hold out each area's last 168 rows, fit on the rest with the known
+covariates, and save the model for later forecast runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattcast.functions.columns import hours_between
+from wattcast.operators import series
+from wattcast.operators.features import lag_calendar
+from wattcast.operators.forecaster import Forecaster, ForecastSpec
+from wattcast.operators.regression import DIRECT_FEATURES
+from wattcast.plans.common import tables
+from wattcast.plans.requests import RequestInputs
+from wattcast.plans.training import training_rows
+from wattcast.session import cut_lineage, new_run_dir
+from wattcast.sinks.tables import write_partitioned
+from wattcast.sources.tables import Tables
+
+KEY = "item_id"
+HOLDOUT_ROWS = 168
+
+
+def _split_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Training rows marked train/test, and the train rows on their grid with
+    the one-week lag and known covariates."""
+    training = training_rows(t)
+    split = series.holdout_split(training, HOLDOUT_ROWS)
+    # fitting and predicting both read these rows; materialise them once
+    marked = cut_lineage(training.join(split, [KEY, "time"]))
+    train = marked.where(F.col("split") == "train").drop("split")
+    lags = lag_calendar(train, 168).select(KEY, "time", "ef_lag168")
+    fit_rows = train.join(lags, [KEY, "time"])
+    return marked, fit_rows
+
+
+def fit_forecaster(t: Tables, spec: ForecastSpec = ForecastSpec()) -> tuple[Forecaster, DataFrame]:
+    marked, fit_rows = _split_rows(t)
+    return Forecaster.fit(fit_rows, spec), marked
+
+
+def train_and_save(spark: SparkSession, tables_dir: str, model_dir: str) -> Forecaster:
+    """Fit on all areas' training rows except the held-out week and save."""
+    model, _ = fit_forecaster(tables(spark, tables_dir))
+    model.save(model_dir)
+    return model
+
+
+def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the forecaster; returns its coefficients and location."""
+    model_dir = new_run_dir(spark, "forecaster")
+    model = train_and_save(spark, tables_dir, model_dir)
+    lr = model.pipeline.stages[-1]
+    terms = ["intercept", *DIRECT_FEATURES]
+    values = [float(lr.intercept), *map(float, lr.coefficients.toArray())]
+    return spark.createDataFrame(
+        [(term, value, model_dir) for term, value in zip(terms, values)],
+        "term string, coefficient double, model_path string",
+    )
+
+
+def holdout_inputs(marked: DataFrame) -> DataFrame:
+    """Held-out rows with the one-week lag taken from training data only.
+
+    Per area the cutoff is its first held-out hour; the lag of a held-out
+    hour ``t`` is the filled training value at ``c - 168h + ((t - c) mod 168h)``,
+    exactly what a forecast made at the cutoff would know.
+    """
+    train = marked.where(F.col("split") == "train")
+    test = marked.where(F.col("split") == "test")
+    history = series.filled_history(train)
+    cut = test.groupBy(KEY).agg(F.min("time").alias("cutoff"))
+    steps = test.join(cut, KEY).withColumn(
+        "src_time",
+        F.timestamp_add(
+            "HOUR",
+            F.pmod(hours_between("time", "cutoff"), F.lit(168)) - 168,
+            F.col("cutoff"),
+        ),
+    )
+    lag = history.select(KEY, F.col("time").alias("src_time"), F.col("y").alias("ef_lag168"))
+    return steps.join(lag, [KEY, "src_time"], "left").drop("src_time", "cutoff", "split")
+
+
+def holdout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the forecaster on each area's held-out final rows.
+
+    Returns per area the scored hours, MAE, WAPE and the MAE of the
+    seasonal-naive forecast from the same cutoff, with the skill
+    ``1 - mae / naive_mae``.
+    """
+    model, marked = fit_forecaster(tables(spark, tables_dir))
+    rows = holdout_inputs(marked)
+    pred = model.predict(rows).select(KEY, "time", "mean")
+    scored = rows.join(pred, [KEY, "time"]).where(F.col("emissionfactor").isNotNull())
+    e = F.col("emissionfactor") - F.col("mean")
+    naive_e = F.col("emissionfactor") - F.col("ef_lag168")
+    agg = scored.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.sum(F.abs(e)).alias("_e"),
+        F.sum(F.abs("emissionfactor")).alias("_y"),
+        F.avg(F.abs(naive_e)).alias("naive_mae"),
+    )
+    return agg.select(
+        KEY,
+        "n_hours",
+        "mae",
+        F.when(F.col("_y") != 0, F.col("_e") / F.col("_y")).alias("wape"),
+        "naive_mae",
+        F.when(F.col("naive_mae") > 0, 1 - F.col("mae") / F.col("naive_mae")).alias("skill"),
+    )
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit, save, load in a fresh object and predict the held-out rows with
+    both; ``same`` is true where the loaded model reproduces every column."""
+    t = tables(spark, tables_dir)
+    model, marked = fit_forecaster(t)
+    path = new_run_dir(spark, "forecaster")
+    model.save(path)
+    loaded = Forecaster.load(spark, path)
+    rows = holdout_inputs(marked)
+    a = model.predict(rows)
+    b = loaded.predict(rows)
+    cols = [c for c in a.columns if c not in (KEY, "time")]
+    j = a.join(
+        b.select(KEY, "time", *[F.col(c).alias(f"loaded_{c}") for c in cols]),
+        [KEY, "time"],
+        "full",
+    )
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"loaded_{c}"))
+    return j.select(
+        KEY, "time", F.col("mean"), F.col("loaded_mean"), same.alias("same")
+    )
+
+
+def forecast_requests_with_model(model: Forecaster, inputs: RequestInputs) -> DataFrame:
+    """Mean and quantiles for every request hour: covariates from the
+    request's forecast readings and weather, the lag from its run-up."""
+    runup = inputs.runup()
+    baseline = inputs.baseline(runup).select("request_id", "time", F.col("mean").alias("ef_lag168"))
+    future = inputs.future().join(baseline, ["request_id", "time"], "left")
+    pred = model.predict(future, key=["request_id", KEY, "run_date"])
+    return pred
+
+
+def publish_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast run: train and save the model, load it, forecast 168 hours
+    with quantiles for every request, and publish forecast, run-up and
+    covariate outputs per area and run date. Returns the forecast rows."""
+    t = tables(spark, tables_dir)
+    root = new_run_dir(spark, "publish")
+    train_and_save(spark, tables_dir, f"{root}/model")
+    model = Forecaster.load(spark, f"{root}/model")
+    inputs = RequestInputs(t)
+    prediction = forecast_requests_with_model(model, inputs)
+    key = [KEY, "run_date"]
+    write_partitioned(prediction, f"{root}/prediction", key)
+    write_partitioned(inputs.runup(), f"{root}/runup", key)
+    write_partitioned(inputs.future(), f"{root}/covariates", key)
+    return spark.read.parquet(f"{root}/prediction")
+
