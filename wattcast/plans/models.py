@@ -7,7 +7,7 @@ history (see ``series.filled_history``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +16,33 @@ from wattcast.operators import baselines, evaluate, features, regression, series
 from wattcast.operators.baselines import BASELINE_SEASONS, KEY
 from wattcast.plans.common import tables
 from wattcast.plans.training import training_rows
+from wattcast.session import cut_lineage
 from wattcast.sinks.tables import write_partitioned
 
 HORIZON = 168
 N_FOLDS = 3
 
 
-@dataclass
 class Inputs:
-    training: DataFrame
-    bounds: DataFrame
-    history: DataFrame
+    """Training rows, per-series bounds and filled history of one job.
+
+    Every model job reads the training table and the filled history several
+    times (bounds, folds, actuals, one forecast per model); both are written
+    once to the shared checkpoint folder so the raw lines are scanned once.
+    They hold one row per area and hour, far fewer than the landed lines.
+    """
+
+    def __init__(self, training: DataFrame):
+        self.training = cut_lineage(training)
+        self.bounds = series.first_value_times(self.training)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return cut_lineage(series.filled_history(self.training))
 
 
 def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
-    training = training_rows(tables(spark, tables_dir))
-    return Inputs(
-        training=training,
-        bounds=series.first_value_times(training),
-        history=series.filled_history(training),
-    )
+    return Inputs(training_rows(tables(spark, tables_dir)))
 
 
 def _final(inp: Inputs) -> DataFrame:
@@ -162,9 +169,11 @@ def lag_calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feature_rows(inp: Inputs) -> DataFrame:
+    """Grid rows with lags and known covariates; fitting reads them in several
+    passes, so they are materialised once."""
     lags = features.lag_calendar(inp.training, HORIZON)
     known = inp.training.select(KEY, "time", "volume_green", "weekend", "air_temperature")
-    return lags.join(known, [KEY, "time"], "left")
+    return cut_lineage(lags.join(known, [KEY, "time"], "left"))
 
 
 def forecast_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
