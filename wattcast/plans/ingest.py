@@ -98,6 +98,11 @@ def ingest_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.station_observations(tables(spark, tables_dir).station_lines)
 
 
+def station_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station data lines whose date or hour does not parse, with a reason."""
+    return stations.quarantined_station_lines(tables(spark, tables_dir).station_lines)
+
+
 def land_station_observations(
     spark: SparkSession, tables_dir: str, out_dir: str
 ) -> None:
@@ -119,6 +124,15 @@ def ingest_weather_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.hourly_weather(tables(spark, tables_dir).weather_blocks)
 
 
+def weather_block_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather blocks whose value count disagrees with their bounds."""
+    q = weather.quarantined_blocks(tables(spark, tables_dir).weather_blocks)
+    return q.select(
+        "block_id", "location_id", "model", "variable", "issued_at", "start_s", "end_s",
+        "interval_s", F.size("block_values").alias("n_values"), "reason",
+    )
+
+
 def land_hourly_weather(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the hourly weather table and the quarantined blocks."""
     t = tables(spark, tables_dir)
