@@ -272,3 +272,36 @@ def test_recursive_linear_model(spark, case):
             rows.append((item, t, p))
     exp = _frame(rows, ["item_id", "time", "mean"])
     assert_same_rows(models.forecast_recursive(spark, tables_dir), exp, rtol=1e-6, atol=1e-8)
+
+
+def test_ensemble_weights(spark, case):
+    tables_dir, tr = case
+    series = brute.grid_series(tr)
+    seasons = {"naive": 1, "seasonal_24": 24, "seasonal_168": 168}
+    scored = []
+    for item, fs in brute.folds(tr).items():
+        s = series[item]
+        for _, c in fs:
+            f = brute.filled_before(s, c)
+            if f is None or len(f) < 48:
+                continue
+            y = f.to_numpy(float)
+            cand = {m: [f[c - k * H + (j % k) * H] for j in range(168)] for m, k in seasons.items()}
+            cand["ets"] = brute.ets(y)[0]
+            cand["theta"] = brute.theta(y)
+            for j in range(168):
+                a = s.get(c + j * H, np.nan)
+                if pd.isna(a):
+                    continue
+                scored.append((a, {m: v[j] for m, v in cand.items()}))
+    names = sorted(["naive", "seasonal_24", "seasonal_168", "ets", "theta"])
+    counts = {m: 0 for m in names}
+    for k in range(10):
+        def loss(m):
+            return sum(
+                abs(a - (sum(counts[n] * fc[n] for n in names) + fc[m]) / (k + 1)) for a, fc in scored
+            )
+        best = min(names, key=lambda m: (loss(m), m))
+        counts[best] += 1
+    exp = _frame([(m, c / 10) for m, c in counts.items()], ["model", "weight"])
+    assert_same_rows(models.ensemble_forecast(spark, tables_dir), exp)
