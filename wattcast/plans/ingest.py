@@ -210,3 +210,31 @@ def upsert_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export readings merged with feed readings; the newest stamp wins."""
     t = tables(spark, tables_dir)
     return merge_readings(export_readings(t), feed.feed_readings(t.feed_pages))
+
+
+# ---------------------------------------------------------------- raw files
+
+
+def export_rows_from_files(spark: SparkSession, files_dir: str, tables_dir: str) -> DataFrame:
+    """Export CSV files (``<point_code>/<prefix>-...csv``) as landed export lines,
+    typed against the code list and areas in ``tables_dir``."""
+    from wattcast.sources.files import export_rows_from_csv
+
+    t = tables(spark, tables_dir)
+    return export_rows_from_csv(spark, files_dir, t.source_types, t.grid_points)
+
+
+def readings_from_files(spark: SparkSession, files_dir: str, tables_dir: str) -> DataFrame:
+    """Readings (as ``ingest_export_rows``) straight from a folder of export files."""
+    from wattcast.operators.readings import latest_readings
+
+    t = tables(spark, tables_dir)
+    rows = export_rows_from_files(spark, files_dir, tables_dir)
+    return latest_readings(exports.typed_lines(rows, t.source_types))
+
+
+def observations_from_files(spark: SparkSession, files_dir: str, glob: str = "*.txt") -> DataFrame:
+    """Hourly station temperature straight from a folder of observation files."""
+    from wattcast.sources.files import station_lines_from_files
+
+    return stations.station_observations(station_lines_from_files(spark, files_dir, glob))
