@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs. All run inside whole-stage codegen.
 
 Hour keys are ``timestamp_ntz`` values holding UTC wall-clock time; every job
-pins the session to UTC (``wattcast.session.use_utc``) so casts between zoned
+pins the session to UTC (``wattcast.session.prepare_session``) so casts between zoned
 and NTZ timestamps do not shift them.
 """
 

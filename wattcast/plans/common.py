@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcast.operators.readings import latest_readings, merge_readings
-from wattcast.session import use_utc
+from wattcast.session import prepare_session
 from wattcast.sources.exports import typed_lines
 from wattcast.sources.feed import feed_readings
 from wattcast.sources.tables import Tables
 
 
 def tables(spark: SparkSession, tables_dir: str) -> Tables:
-    use_utc(spark)
+    prepare_session(spark)
     return Tables(spark, tables_dir)
 
 

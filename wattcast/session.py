@@ -23,6 +23,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Largest side, measured at run time, that adaptive execution may broadcast.
+RUNTIME_BROADCAST_BYTES = str(32 * 1024 * 1024)
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """UTC hour keys, and broadcasts decided on measured sizes only.
+
+    Many plans join a generated side (hours exploded from a few bounds or
+    requests). Spark's static estimate sizes such a side by its input before
+    the explode and can broadcast millions of rows. Static broadcasting is
+    therefore off; adaptive execution still turns a join into a broadcast
+    when the shuffled side proves small at run time, and explicit hints (the
+    code list) are kept.
+    """
+    use_utc(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    adaptive = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    if spark.conf.get(adaptive, None) in (None, ""):
+        spark.conf.set(adaptive, RUNTIME_BROADCAST_BYTES)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and published tables.
 

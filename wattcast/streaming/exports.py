@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattcast.functions.columns import plus_hours, renewable_totals
 from wattcast.operators.readings import wide_actuals
 from wattcast.operators.rollups import zone_hourly
-from wattcast.session import new_run_dir, use_utc
+from wattcast.session import new_run_dir, prepare_session
 from wattcast.sinks.tables import write_partitioned
 from wattcast.sources.exports import READING_KEY, quarantined_lines, typed_lines
 from wattcast.sources.tables import EXPORT_ROWS, read_table
@@ -79,7 +79,7 @@ def ingest_export_stream(
     ``root`` holds the checkpoints, the readings snapshots and the quarantine;
     calling again with the same ``root`` resumes where the last run stopped.
     """
-    use_utc(spark)
+    prepare_session(spark)
     lines = export_line_stream(spark, source_dir, tables_dir, files_per_batch, pattern)
     readings = SnapshotTable(spark, f"{root}/readings", READING_KEY)
 
@@ -140,7 +140,7 @@ def zone_totals_stream(
     Each batch upserts the readings, then recomputes the zone totals of just
     the zones and hours it touched.
     """
-    use_utc(spark)
+    prepare_session(spark)
     lines = export_line_stream(spark, source_dir, tables_dir, files_per_batch, pattern)
     limit = F.timestamp_add("DAY", F.lit(late_days), plus_hours("time", 1)).cast("timestamp")
     too_late = F.col("time").isNotNull() & (F.col("loaded_at") > limit)
@@ -230,7 +230,7 @@ def stale_series_stream(
     time is before ``T - stale_hours`` are stale, and series that turned stale
     in this batch are appended to ``root/alerts``.
     """
-    use_utc(spark)
+    prepare_session(spark)
     lines = export_line_stream(spark, source_dir, tables_dir, files_per_batch, pattern)
     last = (
         lines.where(F.col("time").isNotNull() & ~F.col("is_forecast"))

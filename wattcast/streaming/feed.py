@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattcast.functions.shipping import ship_by_value
 from wattcast.operators.readings import latest_readings
-from wattcast.session import new_run_dir, use_utc
+from wattcast.session import new_run_dir, prepare_session
 from wattcast.sinks.tables import write_partitioned
 from wattcast.sources.exports import READING_KEY, typed_lines
 from wattcast.sources.feed import BODY, OK, WINDOW, _bad_volume, page_count, page_records
@@ -116,7 +116,7 @@ def feed_upsert_stream(
     Calling again with the same ``root`` resumes after the last committed
     batch; the initial export readings are written only once.
     """
-    use_utc(spark)
+    prepare_session(spark)
     readings = SnapshotTable(spark, f"{root}/readings", READING_KEY)
     if readings.latest_path() is None:
         export = latest_readings(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattcast.plans.common import merged_readings, tables
 from wattcast.plans.requests import backfill_baseline_forecasts
-from wattcast.session import new_run_dir, use_utc
+from wattcast.session import new_run_dir, prepare_session
 from wattcast.streaming.snapshots import SnapshotTable
 
 ACTUALS_SCHEMA = "item_id bigint, time timestamp_ntz, actual double"
@@ -29,7 +29,7 @@ def score_stream(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Running MAE per request from actuals landing in ``actuals_dir``."""
-    use_utc(spark)
+    prepare_session(spark)
     forecasts = spark.read.parquet(forecasts_path)
     actuals = (
         spark.readStream.schema(ACTUALS_SCHEMA)
