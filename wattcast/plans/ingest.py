@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from wattcast.functions.columns import plus_hours, to_ntz
 from wattcast.operators.readings import merge_readings, readings_as_of as _as_of
 from wattcast.plans.common import export_lines, export_readings, tables
-from wattcast.sinks.tables import write_partitioned
+from wattcast.session import new_run_dir
+from wattcast.sinks.tables import read_back, write_partitioned
+from wattcast.streaming.snapshots import SnapshotTable
 from wattcast.sources import exports, feed, stations, weather
 from wattcast.sources.exports import READING_KEY
 
@@ -27,8 +29,12 @@ def ingest_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed hourly readings, one per area, source, kind and hour.
 
     The latest landed line wins; ``n_lines`` counts all lines of the key.
+    Writes the readings table (partitioned by source) and the quarantine to a
+    new run folder and returns the written readings.
     """
-    return export_readings(tables(spark, tables_dir))
+    out = new_run_dir(spark, "readings")
+    land_export_readings(spark, tables_dir, out)
+    return read_back(spark, f"{out}/readings", export_readings(tables(spark, tables_dir)))
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +47,8 @@ def land_export_readings(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
     Partitions are replaced, so a rerun over the same input leaves the same table.
     """
-    write_partitioned(ingest_export_rows(spark, tables_dir), f"{out_dir}/readings", ["source"])
+    t = tables(spark, tables_dir)
+    write_partitioned(export_readings(t), f"{out_dir}/readings", ["source"])
     write_partitioned(
         export_quarantine(spark, tables_dir), f"{out_dir}/quarantine", ["reason"]
     )
@@ -73,7 +80,7 @@ def filter_time_range(
     end: dt.datetime = dt.datetime(2024, 12, 31),
 ) -> DataFrame:
     """Readings with ``start <= time < end`` (UTC); the end hour is excluded."""
-    r = ingest_export_rows(spark, tables_dir)
+    r = export_readings(tables(spark, tables_dir))
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     return r.where((F.col("time") >= lo) & (F.col("time") < hi)).select(
@@ -94,8 +101,15 @@ def readings_as_of(
 
 
 def ingest_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly air temperature per station from observation text files."""
-    return stations.station_observations(tables(spark, tables_dir).station_lines)
+    """Hourly air temperature per station from observation text files.
+
+    Writes the observations table and the quarantined lines to a new run
+    folder and returns the written observations.
+    """
+    out = new_run_dir(spark, "observations")
+    land_station_observations(spark, tables_dir, out)
+    like = stations.station_observations(tables(spark, tables_dir).station_lines)
+    return read_back(spark, f"{out}/observations", like)
 
 
 def station_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +134,15 @@ def land_station_observations(
 
 
 def ingest_weather_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly values per location, model and variable; latest issue wins."""
-    return weather.hourly_weather(tables(spark, tables_dir).weather_blocks)
+    """Hourly values per location, model and variable; latest issue wins.
+
+    Writes the hourly weather table (partitioned by variable) and the
+    quarantined blocks to a new run folder and returns the written table.
+    """
+    out = new_run_dir(spark, "weather")
+    land_hourly_weather(spark, tables_dir, out)
+    like = weather.hourly_weather(tables(spark, tables_dir).weather_blocks)
+    return read_back(spark, f"{out}/weather", like)
 
 
 def weather_block_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,9 +228,35 @@ def feed_repeated_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export readings merged with feed readings; the newest stamp wins."""
+    """Export readings merged with feed readings; the newest stamp wins.
+
+    The stored readings table (a versioned snapshot in a new run folder)
+    starts as the export readings; the feed readings are merged into it as
+    the next version, replacing only the keys they touch. Returns that version.
+    """
     t = tables(spark, tables_dir)
-    return merge_readings(export_readings(t), feed.feed_readings(t.feed_pages))
+    stored = SnapshotTable(spark, f"{new_run_dir(spark, 'readings')}/table", READING_KEY)
+    return merge_into_stored(stored, export_readings(t), feed.feed_readings(t.feed_pages))
+
+
+def merge_into_stored(stored: SnapshotTable, history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the stored readings; idempotent on rerun.
+
+    Version 0 of the stored table is ``history`` (written once). Version 1
+    replaces the keys the updates touch with the newest of the stored and the
+    updated reading (the export wins ties); keys absent from the updates keep
+    their stored rows. Rerunning rebuilds version 1 from version 0.
+    """
+    spark = stored.spark
+    if stored.latest_path() is None:
+        stored.write_version(merge_readings(history, updates.limit(0)), 0)
+    base = spark.read.parquet(stored.latest_path(before=1))
+    keys = updates.select(*READING_KEY).distinct()
+    touched = base.join(keys, READING_KEY).select(
+        *READING_KEY, "volume", "emissionfactor", F.col("updated_at").alias("loaded_at")
+    )
+    stored.upsert(merge_readings(touched, updates), 1)
+    return spark.read.parquet(stored.latest_path())
 
 
 # ---------------------------------------------------------------- raw files

@@ -16,7 +16,7 @@ from wattcast.operators import baselines, evaluate, features, regression, series
 from wattcast.operators.baselines import BASELINE_SEASONS, KEY
 from wattcast.plans.common import tables
 from wattcast.plans.training import training_rows
-from wattcast.session import cut_lineage
+from wattcast.session import cut_lineage, new_run_dir
 from wattcast.sinks.tables import write_partitioned
 
 HORIZON = 168
@@ -235,17 +235,21 @@ def ensemble_weights(inp: Inputs, rounds: int = 10) -> dict[str, float]:
 
 
 def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ensemble weights chosen by greedy forward selection on backtest folds."""
-    weights = ensemble_weights(inputs(spark, tables_dir))
+    """Ensemble weights chosen by greedy forward selection on backtest folds.
+
+    Also writes each area's next-168-hour ensemble forecast to a new run folder.
+    """
+    inp = inputs(spark, tables_dir)
+    weights = ensemble_weights(inp)
+    publish_ensemble_forecast(inp, weights, new_run_dir(spark, "ensemble"))
     rows = [(m, float(w)) for m, w in sorted(weights.items())]
     return spark.createDataFrame(rows, "model string, weight double")
 
 
-def publish_ensemble_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def publish_ensemble_forecast(inp: Inputs, weights: dict[str, float], out_dir: str) -> DataFrame:
     """Write each area's next-168-hour forecast as the weighted mean of the
     candidates; returns the written rows."""
-    inp = inputs(spark, tables_dir)
-    weights = ensemble_weights(inp)
+    spark = inp.training.sparkSession
     cands = _candidate_forecasts(inp, _final(inp), [KEY])
     mean = sum(F.lit(w) * F.col(m) for m, w in weights.items())
     out = cands.select(KEY, "time", mean.alias("mean"))

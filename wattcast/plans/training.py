@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattcast.operators import align, series
 from wattcast.plans.common import export_readings, tables
-from wattcast.sinks.tables import write_partitioned
+from wattcast.session import new_run_dir
+from wattcast.sinks.tables import read_back, write_partitioned
 from wattcast.sources import exports
 from wattcast.sources.stations import station_observations
 from wattcast.sources.tables import Tables
@@ -32,13 +33,16 @@ def training_rows(t: Tables) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly training rows per area."""
-    return training_rows(tables(spark, tables_dir))
+    """Hourly training rows per area, written partitioned by area to a new run
+    folder; returns the written table."""
+    out = new_run_dir(spark, "training")
+    land_training_table(spark, tables_dir, out)
+    return read_back(spark, out, training_rows(tables(spark, tables_dir)))
 
 
 def land_training_table(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the training table partitioned by area."""
-    write_partitioned(build_training_table(spark, tables_dir), out_dir, ["item_id"])
+    write_partitioned(training_rows(tables(spark, tables_dir)), out_dir, ["item_id"])
 
 
 def _history_file_frames(t: Tables) -> DataFrame:
@@ -96,4 +100,4 @@ def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area's last 168 training rows marked 'test', the rest 'train'."""
-    return series.holdout_split(build_training_table(spark, tables_dir), 168)
+    return series.holdout_split(training_rows(tables(spark, tables_dir)), 168)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.plans.common import merged_readings, tables
-from wattcast.plans.requests import backfill_baseline_forecasts
+from wattcast.plans.requests import baseline_forecasts
 from wattcast.session import new_run_dir, prepare_session
 from wattcast.streaming.snapshots import SnapshotTable
 
@@ -85,6 +85,6 @@ def land_actuals(merged: DataFrame, out_dir: str, n_files: int = 8) -> None:
 def stream_forecast_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline forecasts of every request scored as actuals stream in."""
     root = new_run_dir(spark, "stream-forecast-scoring")
-    backfill_baseline_forecasts(spark, tables_dir).write.parquet(f"{root}/forecasts")
+    baseline_forecasts(spark, tables_dir).write.parquet(f"{root}/forecasts")
     land_actuals(merged_readings(tables(spark, tables_dir)), f"{root}/actuals")
     return score_stream(spark, f"{root}/forecasts", f"{root}/actuals", root, 1)
