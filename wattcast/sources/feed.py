@@ -6,9 +6,9 @@ answered in pages of at most 200 records; each 200 body lists its records in
 (``...&page=<n>``). Pages may land several times (errors first, retries,
 duplicates).
 
-All window-level checks run as window functions partitioned by the window
-key, so the page bodies are shuffled once; a window holds as many pages as
-its date range needs.
+Repeated landings of a page are reduced with a grouped ``max(struct(...))``
+that combines map-side; window-level checks then run as window functions
+over at most one row per page of the window.
 """
 
 from __future__ import annotations
@@ -79,20 +79,28 @@ def window_pages(feed_pages: DataFrame, window=WINDOW) -> DataFrame:
     """The chosen landing of each page, with window-level status.
 
     For each window page the latest status-200 landing is used (ties to the
-    greater page id). Columns added: ``n_pages`` (largest page count of the
+    greater page id). Repeated landings are reduced by a grouped
+    ``max(struct(...))`` that combines map-side, so a page landed very many
+    times never sorts in one task; the window-level checks then see at most
+    one row per page. Columns added: ``n_pages`` (largest page count among the
     window's 200 bodies), ``complete`` (every page 1..n present) and
     ``has_bad_volume`` (some record of the window lacks a numeric volume).
     """
-    pages = parsed_pages(feed_pages).withColumn(
-        "bad", F.exists("members", _bad_volume)
+    pages = parsed_pages(feed_pages).withColumn("bad", F.exists("members", _bad_volume))
+    per_page = pages.groupBy(*window, "page").agg(
+        F.max(F.struct("fetched_at", "page_id", "members", "bad")).alias("w"),
+        F.max("n_pages").alias("n_page_max"),
     )
     by_window = Window.partitionBy(*window)
-    by_page = Window.partitionBy(*window, "page").orderBy(
-        F.col("fetched_at").desc(), F.col("page_id").desc()
+    chosen = per_page.select(
+        *window,
+        "page",
+        F.col("w.fetched_at").alias("fetched_at"),
+        F.col("w.page_id").alias("page_id"),
+        F.col("w.members").alias("members"),
+        F.col("w.bad").alias("bad"),
+        F.max("n_page_max").over(by_window).alias("n_window"),
     )
-    pages = pages.withColumn("_rn", F.row_number().over(by_page))
-    pages = pages.withColumn("n_window", F.max("n_pages").over(by_window))
-    chosen = pages.where(F.col("_rn") == 1).drop("_rn")
     in_range = F.col("page").between(1, F.col("n_window"))
     chosen = chosen.withColumn(
         "_pages_found", F.count(F.when(in_range, 1)).over(by_window)
