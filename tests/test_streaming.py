@@ -133,3 +133,22 @@ def test_split_helper_keeps_rows(sf001, scratch_dir):
     total = sum(pq.read_metadata(p).num_rows for p in paths)
     assert total == pq.read_metadata(f"{sf001}/feed_pages.parquet").num_rows
     assert isinstance(pa.__version__, str)
+
+
+def test_snapshot_rewrites_only_touched_partitions(spark, scratch_dir):
+    import datetime as dt
+    import glob
+
+    from wattcast.streaming.snapshots import SnapshotTable, month_of
+
+    schema = "k bigint, time timestamp_ntz, v double"
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    table = SnapshotTable(spark, f"{scratch_dir}/snap", ["k", "time"], month_of("time"))
+    table.write_version(spark.createDataFrame([(1, jan, 1.0), (2, feb, 2.0)], schema), 0)
+    update = spark.createDataFrame([(2, feb, 3.0), (3, feb, 4.0)], schema)
+    table.upsert(update, 1)
+    table.upsert(update, 1)  # a replayed batch changes nothing
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == [(1, jan, 1.0), (2, feb, 3.0), (3, feb, 4.0)]
+    written = sorted(p.rsplit("=", 1)[1] for p in glob.glob(f"{scratch_dir}/snap/v_*1_*/_part=*"))
+    assert written == ["202402", "202402"]

@@ -17,7 +17,7 @@ from wattcast.operators.readings import merge_readings, readings_as_of as _as_of
 from wattcast.plans.common import export_lines, export_readings, tables
 from wattcast.session import new_run_dir
 from wattcast.sinks.tables import read_back, write_partitioned
-from wattcast.streaming.snapshots import SnapshotTable
+from wattcast.streaming.snapshots import SnapshotTable, month_of
 from wattcast.sources import exports, feed, stations, weather
 from wattcast.sources.exports import READING_KEY
 
@@ -235,7 +235,9 @@ def upsert_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     the next version, replacing only the keys they touch. Returns that version.
     """
     t = tables(spark, tables_dir)
-    stored = SnapshotTable(spark, f"{new_run_dir(spark, 'readings')}/table", READING_KEY)
+    stored = SnapshotTable(
+        spark, f"{new_run_dir(spark, 'readings')}/table", READING_KEY, month_of("time")
+    )
     return merge_into_stored(stored, export_readings(t), feed.feed_readings(t.feed_pages))
 
 
@@ -250,13 +252,13 @@ def merge_into_stored(stored: SnapshotTable, history: DataFrame, updates: DataFr
     spark = stored.spark
     if stored.latest_path() is None:
         stored.write_version(merge_readings(history, updates.limit(0)), 0)
-    base = spark.read.parquet(stored.latest_path(before=1))
+    base = stored.read(before=1)
     keys = updates.select(*READING_KEY).distinct()
     touched = base.join(keys, READING_KEY).select(
         *READING_KEY, "volume", "emissionfactor", F.col("updated_at").alias("loaded_at")
     )
     stored.upsert(merge_readings(touched, updates), 1)
-    return spark.read.parquet(stored.latest_path())
+    return stored.read()
 
 
 # ---------------------------------------------------------------- raw files

@@ -22,7 +22,7 @@ from wattcast.session import new_run_dir, prepare_session
 from wattcast.sinks.tables import write_partitioned
 from wattcast.sources.exports import READING_KEY, quarantined_lines, typed_lines
 from wattcast.sources.tables import EXPORT_ROWS, read_table
-from wattcast.streaming.snapshots import SnapshotTable
+from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 
 def export_line_stream(
@@ -81,7 +81,7 @@ def ingest_export_stream(
     """
     prepare_session(spark)
     lines = export_line_stream(spark, source_dir, tables_dir, files_per_batch, pattern)
-    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY)
+    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY, month_of("time"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         readings.upsert(batch, batch_id)
@@ -146,12 +146,12 @@ def zone_totals_stream(
     too_late = F.col("time").isNotNull() & (F.col("loaded_at") > limit)
     grid_points = read_table(spark, tables_dir, "grid_points")
     zones = grid_points.select("point_id", "zone").dropDuplicates(["point_id"])
-    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY)
-    totals = SnapshotTable(spark, f"{root}/zone_totals", ZONE_KEY)
+    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY, month_of("time"))
+    totals = SnapshotTable(spark, f"{root}/zone_totals", ZONE_KEY, month_of("time"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         readings.upsert(batch, batch_id)
-        current = spark.read.parquet(readings.latest_path())
+        current = readings.read()
         touched = (
             batch.where(~F.col("is_forecast"))
             .select("point_id", "time")
@@ -238,9 +238,10 @@ def stale_series_stream(
         .agg(F.max("time").alias("last_time"))
     )
     latest = SnapshotTable(spark, f"{root}/latest", SERIES_KEY)
-    stale_table = SnapshotTable(spark, f"{root}/stale", SERIES_KEY)
 
-    def stale_of(table: DataFrame) -> DataFrame:
+    def stale_of(table: DataFrame | None) -> DataFrame | None:
+        if table is None:
+            return None
         # the overall latest time is one value; it travels as a literal
         top = table.agg(F.max("last_time")).first()[0]
         t_max = F.lit(top).cast("timestamp_ntz")
@@ -254,16 +255,14 @@ def stale_series_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest.upsert(batch, batch_id)
-        now = stale_of(spark.read.parquet(latest.latest_path()))
-        before = stale_table.latest_path(before=batch_id)
-        if before is not None:
-            fresh = now.join(spark.read.parquet(before).select(*SERIES_KEY), SERIES_KEY, "left_anti")
-        else:
-            fresh = now
+        now = stale_of(latest.read())
+        before = stale_of(latest.read(before=batch_id))
+        fresh = now if before is None else now.join(
+            before.select(*SERIES_KEY), SERIES_KEY, "left_anti"
+        )
         write_partitioned(
             fresh.withColumn("batch_id", F.lit(batch_id)), f"{root}/alerts", ["batch_id"]
         )
-        stale_table.write_version(now, batch_id)
 
     q = (
         last.writeStream.outputMode("update")
@@ -273,7 +272,7 @@ def stale_series_stream(
         .start()
     )
     _run(q)
-    out = stale_table.read()
+    out = stale_of(latest.read())
     if out is None:
         return spark.createDataFrame(
             [], "point_id bigint, source string, last_time timestamp_ntz, hours_behind bigint"

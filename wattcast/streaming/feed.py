@@ -32,7 +32,7 @@ from wattcast.sinks.tables import write_partitioned
 from wattcast.sources.exports import READING_KEY, typed_lines
 from wattcast.sources.feed import BODY, OK, WINDOW, _bad_volume, page_count, page_records
 from wattcast.sources.tables import FEED_PAGES, read_table
-from wattcast.streaming.snapshots import SnapshotTable
+from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 ship_by_value(__name__)
 
@@ -117,7 +117,7 @@ def feed_upsert_stream(
     batch; the initial export readings are written only once.
     """
     prepare_session(spark)
-    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY)
+    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY, month_of("time"))
     if readings.latest_path() is None:
         export = latest_readings(
             typed_lines(
@@ -163,7 +163,7 @@ def feed_upsert_stream(
             "page",
             "pos",
         )
-        prev = spark.read.parquet(readings.latest_path(before=batch_id))
+        prev = readings.read(before=batch_id)
         keys = updates.select(*READING_KEY).distinct()
         current = prev.join(keys, READING_KEY).withColumn("page", F.lit(None).cast("int")).withColumn(
             "pos", F.lit(None).cast("int")

@@ -1,22 +1,25 @@
 """A keyed table that streaming batches upsert into, one version per batch.
 
-Each micro-batch writes a complete new version of the table to
-``<root>/v_<batch id>_<token>``; Spark's committer writes ``_SUCCESS`` only
-when the version is whole. Readers take the committed version with the
-highest batch id. A batch that is replayed after a stop rebuilds its version
-from the last version *before* it, so replays are idempotent; versions are
-never modified in place.
-
-Rewriting the whole table per batch keeps the logic simple and exact; for
-very large tables partition the key space (for example by source or a hash
-bucket) and keep one snapshot table per partition.
+The table may be split into partitions by an expression of the key (for
+readings, the month of the hour). A micro-batch writes a new version holding
+only the partitions its updates touch, to ``<root>/v_<batch id>_<token>``;
+Spark's committer writes ``_SUCCESS`` only when the version is whole. The
+current table is, for every partition, its copy in the latest committed
+version that holds it. New readings mostly touch the latest months and late
+corrections a few older ones, so a batch rewrites a small part of the table.
+
+A batch replayed after a stop rebuilds its version from the versions before
+it, so replays are idempotent; versions are never modified in place.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PART = "_part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,11 +28,25 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def month_of(column: str = "time") -> Column:
+    """Partition readings by the month of their hour."""
+    return F.date_format(F.col(column), "yyyyMM")
+
+
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, key: list[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: list[str],
+        partition: Column | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
+        self.partition = partition if partition is not None else F.lit("all")
+
+    # ------------------------------------------------------------ listing
 
     def _versions(self) -> list[tuple[int, str]]:
         root, fs = _fs(self.spark, self.root)
@@ -45,25 +62,57 @@ class SnapshotTable:
                 out.append((int(name.split("_")[1]), status.getPath().toString()))
         return sorted(out)
 
+    def _partitions(self, before: int | None = None) -> dict[str, str]:
+        """Latest committed folder of every partition (versions before ``before``)."""
+        latest: dict[str, str] = {}
+        for batch, path in self._versions():
+            if before is not None and batch >= before:
+                continue
+            p, fs = _fs(self.spark, path)
+            for status in fs.listStatus(p):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{PART}="):
+                    latest[name.split("=", 1)[1]] = status.getPath().toString()
+        return latest
+
     def latest_path(self, before: int | None = None) -> str | None:
+        """Folder of the latest committed version (``None`` when there is none)."""
         versions = [v for v in self._versions() if before is None or v[0] < before]
         return versions[-1][1] if versions else None
 
-    def read(self) -> DataFrame | None:
-        path = self.latest_path()
-        return self.spark.read.parquet(path) if path else None
+    def _read_parts(self, paths: list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current table (as of the versions before ``before``)."""
+        parts = self._partitions(before)
+        if not parts:
+            return None
+        schema = self.spark.read.parquet(next(iter(parts.values()))).schema
+        return self._read_parts(list(parts.values()), schema)
+
+    # ------------------------------------------------------------ writing
 
     def write_version(self, df: DataFrame, batch_id: int) -> None:
-        df.write.parquet(f"{self.root}/v_{batch_id:012d}_{uuid.uuid4().hex[:8]}")
+        """Write ``df`` (all rows of the partitions it holds) as a new version."""
+        path = f"{self.root}/v_{batch_id:012d}_{uuid.uuid4().hex[:8]}"
+        df.withColumn(PART, self.partition).repartition(PART).write.partitionBy(
+            PART
+        ).parquet(path)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the updated keys with ``updates`` (full values)."""
-        prev = self.latest_path(before=batch_id)
-        if prev is None:
-            new = updates
-        else:
-            old = self.spark.read.parquet(prev)
+        """Replace the rows of the updated keys with ``updates`` (full values),
+        rewriting only the partitions the updates fall in."""
+        parts = self._partitions(before=batch_id)
+        touched = [
+            r[0] for r in updates.select(self.partition.alias("p")).distinct().collect()
+        ]
+        old_paths = [parts[p] for p in touched if p in parts]
+        if old_paths:
+            old = self._read_parts(old_paths, updates.schema)
             new = old.join(updates.select(*self.key), self.key, "left_anti").unionByName(
                 updates
             )
+        else:
+            new = updates
         self.write_version(new, batch_id)
