@@ -253,5 +253,5 @@ def publish_ensemble_forecast(inp: Inputs, weights: dict[str, float], out_dir: s
     cands = _candidate_forecasts(inp, _final(inp), [KEY])
     mean = sum(F.lit(w) * F.col(m) for m, w in weights.items())
     out = cands.select(KEY, "time", mean.alias("mean"))
-    write_partitioned(out, out_dir, [KEY])
+    write_partitioned(out, out_dir, [KEY], single_file=True)
     return spark.read.parquet(out_dir)

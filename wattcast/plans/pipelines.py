@@ -164,8 +164,8 @@ def publish_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = RequestInputs(t)
     prediction = forecast_requests_with_model(model, inputs)
     key = [KEY, "run_date"]
-    write_partitioned(prediction, f"{root}/prediction", key)
-    write_partitioned(inputs.runup(), f"{root}/runup", key)
-    write_partitioned(inputs.future(), f"{root}/covariates", key)
+    write_partitioned(prediction, f"{root}/prediction", key, single_file=True)
+    write_partitioned(inputs.runup(), f"{root}/runup", key, single_file=True)
+    write_partitioned(inputs.future(), f"{root}/covariates", key, single_file=True)
     return spark.read.parquet(f"{root}/prediction")
 

@@ -42,7 +42,9 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_training_table(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the training table partitioned by area."""
-    write_partitioned(training_rows(tables(spark, tables_dir)), out_dir, ["item_id"])
+    write_partitioned(
+        training_rows(tables(spark, tables_dir)), out_dir, ["item_id"], single_file=True
+    )
 
 
 def _history_file_frames(t: Tables) -> DataFrame:

@@ -35,6 +35,7 @@ def write_forecast_csv(forecast: DataFrame, out_dir: str) -> None:
         out_dir,
         ["area", "run_date"],
         fmt="csv",
+        single_file=True,
         header="true",
     )
 

@@ -96,7 +96,9 @@ class SnapshotTable:
     def write_version(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` (all rows of the partitions it holds) as a new version."""
         path = f"{self.root}/v_{batch_id:012d}_{uuid.uuid4().hex[:8]}"
-        df.withColumn(PART, self.partition).repartition(PART).write.partitionBy(
+        # every task writes its share of each partition: a month of all areas
+        # is never funnelled through one task
+        df.withColumn(PART, self.partition).sortWithinPartitions(PART).write.partitionBy(
             PART
         ).parquet(path)
 
