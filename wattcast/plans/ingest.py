@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattcast.functions.columns import plus_hours, to_ntz
 from wattcast.operators.readings import merge_readings, readings_as_of as _as_of
 from wattcast.plans.common import export_lines, export_readings, tables
-from wattcast.session import new_run_dir
+from wattcast.session import cut_lineage, new_run_dir
 from wattcast.sinks.tables import read_back, write_partitioned
 from wattcast.streaming.snapshots import SnapshotTable, month_of
 from wattcast.sources import exports, feed, stations, weather
@@ -250,8 +250,20 @@ def merge_into_stored(stored: SnapshotTable, history: DataFrame, updates: DataFr
     their stored rows. Rerunning rebuilds version 1 from version 0.
     """
     spark = stored.spark
+    # the decoded updates are read several times (touched months, merge);
+    # they are small next to the history, so they are materialised once
+    updates = cut_lineage(updates)
     if stored.latest_path() is None:
-        stored.write_version(merge_readings(history, updates.limit(0)), 0)
+        stored.write_version(
+            history.select(
+                *READING_KEY,
+                "volume",
+                "emissionfactor",
+                F.col("loaded_at").alias("updated_at"),
+                F.lit("export").alias("origin"),
+            ),
+            0,
+        )
     base = stored.read(before=1)
     keys = updates.select(*READING_KEY).distinct()
     touched = base.join(keys, READING_KEY).select(
