@@ -36,7 +36,6 @@ from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 ship_by_value(__name__)
 
-PAGE_FIELDS = ["page", "page_id", "fetched_at", "n_pages", "bad", "body"]
 
 EMITTED = T.StructType(
     [
