@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from wattcast.plans import models, pipelines
+from wattcast.plans import forecasting, models
 
 
 def test_forecaster_beats_seasonal_naive_on_held_out_week(spark, sf001):
-    scores = pipelines.holdout_validation(spark, sf001).toPandas()
+    scores = forecasting.holdout_validation(spark, sf001).toPandas()
     assert len(scores) > 0
     assert (scores["n_hours"] > 0).all()
     total = (scores["mae"] * scores["n_hours"]).sum() / scores["n_hours"].sum()
@@ -17,13 +17,13 @@ def test_forecaster_beats_seasonal_naive_on_held_out_week(spark, sf001):
 
 
 def test_saved_model_predicts_exactly_as_before(spark, sf001):
-    rows = pipelines.model_roundtrip(spark, sf001)
+    rows = forecasting.model_roundtrip(spark, sf001)
     assert rows.count() > 0
     assert rows.where(~F.col("same")).count() == 0
 
 
 def test_train_forecaster_reports_every_coefficient(spark, sf001):
-    coef = pipelines.train_forecaster(spark, sf001).collect()
+    coef = forecasting.train_forecaster(spark, sf001).collect()
     assert [r.term for r in coef][:5] == [
         "intercept", "volume_green", "weekend_num", "air_temperature", "ef_lag168"
     ]
@@ -31,7 +31,7 @@ def test_train_forecaster_reports_every_coefficient(spark, sf001):
 
 
 def test_published_quantiles_are_ordered_and_cover_every_hour(spark, sf001):
-    out = pipelines.publish_forecast(spark, sf001).toPandas()
+    out = forecasting.publish_forecast(spark, sf001).toPandas()
     q = out[[f"q{i}0" for i in range(1, 10)]].to_numpy()
     assert (q[:, 1:] >= q[:, :-1] - 1e-12).all()
     per_request = out.groupby("request_id").size()

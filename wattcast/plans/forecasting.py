@@ -1,9 +1,9 @@
 """End-to-end jobs: train and save the forecaster, validate it on the held-out
 week, check a save/load round trip, and publish forecasts for requests.
 
-Training follows the reference workflow: build the hourly training table,
-hold out each area's last 168 rows, fit on the rest with the known
-covariates, and save the model for later forecast runs.
+Training builds the hourly training table, holds out each area's last 168
+rows, fits on the rest with the known covariates, and saves the model for
+later forecast runs.
 """
 
 from __future__ import annotations
