@@ -6,7 +6,9 @@ files.
 
 Each file is read whole (``wholetext``) and split into numbered lines with
 ``posexplode``, which keeps line numbers (needed to break ties between
-repeated lines) without any driver-side listing. Export files may order their
+repeated lines) without any driver-side listing. A file must therefore fit
+in one task: export files hold one area-year (at most 8,784 hourly lines) and
+station files one station's archive. Export files may order their
 columns differently from year to year, so every file's columns are bound by
 the names in its own header line, never by position. Quoted fields may hold
 commas.
