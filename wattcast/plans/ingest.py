@@ -205,9 +205,18 @@ def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows that are incomplete or quarantined for a missing volume."""
-    status = feed.window_status(tables(spark, tables_dir).feed_pages)
-    return status.where(~F.col("complete") | F.col("quarantined"))
+    """Windows that are incomplete (including those never landed with status
+    200) or quarantined for a missing volume."""
+    pages = tables(spark, tables_dir).feed_pages
+    landed = pages.groupBy(*feed.WINDOW).agg(F.count(F.lit(1)).alias("landings"))
+    status = landed.join(feed.window_status(pages), feed.WINDOW, "left")
+    return status.select(
+        *feed.WINDOW,
+        F.coalesce("n_pages", F.lit(1)).alias("n_pages"),
+        F.coalesce("pages_landed", F.lit(0)).cast("long").alias("pages_landed"),
+        F.coalesce("complete", F.lit(False)).alias("complete"),
+        F.coalesce("quarantined", F.lit(False)).alias("quarantined"),
+    ).where(~F.col("complete") | F.col("quarantined"))
 
 
 def feed_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
