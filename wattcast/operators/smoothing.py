@@ -73,14 +73,35 @@ def ets_states(y: np.ndarray, alpha, beta, gamma, phi, m: int = SEASON):
     return level, trend, s, sse
 
 
+def ets_final_state(y: np.ndarray, alpha: float, beta: float, gamma: float, phi: float,
+                    m: int = SEASON):
+    """The recursion for one parameter set with plain floats (much cheaper per
+    step than one-element arrays). Returns level, trend and seasonal list
+    ``s[1..n]`` (index 0 unused)."""
+    values = y.tolist()
+    n = len(values)
+    level = sum(values[:m]) / m
+    trend = 0.0
+    s = [0.0] + [v - level for v in values[:m]] + [0.0] * (n - m)
+    for t in range(m + 1, n + 1):
+        yt = values[t - 1]
+        damped = phi * trend
+        prev_season = s[t - m]
+        new_level = alpha * (yt - prev_season) + (1 - alpha) * (level + damped)
+        trend = beta * (new_level - level) + (1 - beta) * damped
+        s[t] = gamma * (yt - level - damped) + (1 - gamma) * prev_season
+        level = new_level
+    return level, trend, s
+
+
 def ets_path(y: np.ndarray, horizon: int, alpha, beta, gamma, phi, m: int = SEASON):
     """Forecasts for steps ``h = 1..horizon`` after the last value."""
     n = len(y)
-    level, trend, s, _ = ets_states(y, alpha, beta, gamma, phi, m)
+    level, trend, s = ets_final_state(y, alpha, beta, gamma, phi, m)
     h = np.arange(1, horizon + 1)
     damp = np.cumsum(phi ** h)
     j = n - np.mod(-h, m)
-    return level[0] + trend[0] * damp + s[j, 0]
+    return level + trend * damp + np.asarray(s)[j]
 
 
 def _ets_forecast_fn(group: list[str], horizon: int, params: dict, m: int):
