@@ -305,3 +305,25 @@ def test_ensemble_weights(spark, case):
         counts[best] += 1
     exp = _frame([(m, c / 10) for m, c in counts.items()], ["model", "weight"])
     assert_same_rows(models.ensemble_forecast(spark, tables_dir), exp)
+
+
+def test_backtest_error_by_lead(spark, case):
+    tables_dir, tr = case
+    series = brute.grid_series(tr)
+    rows = []
+    for item, fs in brute.folds(tr).items():
+        s = series[item]
+        for name, m in (("naive", 1), ("seasonal_24", 24), ("seasonal_168", 168)):
+            for _, c in fs:
+                f = brute.filled_before(s, c)
+                if f is None:
+                    continue
+                for j in range(168):
+                    a = s.get(c + j * H, np.nan)
+                    if not pd.isna(a):
+                        rows.append((name, j + 1, a - f[c - m * H + (j % m) * H]))
+    errs = _frame(rows, ["model", "lead_hour", "e"])
+    exp = errs.groupby(["model", "lead_hour"]).agg(
+        n_hours=("e", "size"), mae=("e", lambda x: np.abs(x).mean()), bias=("e", "mean")
+    ).reset_index()
+    assert_same_rows(models.backtest_error_by_lead(spark, tables_dir), exp)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.operators import baselines, evaluate, features, regression, series, smoothing
+from wattcast.functions.columns import hours_between
 from wattcast.operators.baselines import BASELINE_SEASONS, KEY
 from wattcast.plans.common import tables
 from wattcast.plans.training import training_rows
@@ -110,6 +111,27 @@ def _residuals(inp: Inputs, folds: DataFrame | None = None) -> DataFrame:
     )
 
 
+def backtest_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error and bias of each baseline model by lead hour
+    (1 = the first hour after the cutoff) over all areas and folds: how
+    forecast quality decays with the horizon."""
+    inp = inputs(spark, tables_dir)
+    errors = baselines.backtest_errors(
+        inp.history, inp.training, inp.bounds, BASELINE_SEASONS, N_FOLDS, HORIZON
+    )
+    cutoffs = _folds(inp).select(KEY, "fold", "cutoff")
+    lead = (hours_between("time", "cutoff") + 1).cast("int")
+    return (
+        errors.join(cutoffs, [KEY, "fold"])
+        .groupBy("model", lead.alias("lead_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n_hours"),
+            F.avg(F.abs("e")).alias("mae"),
+            F.avg("e").alias("bias"),
+        )
+    )
+
+
 def forecast_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal-naive forecast with residual quantiles 0.1..0.9 per area."""
     inp = inputs(spark, tables_dir)
