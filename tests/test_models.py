@@ -327,3 +327,37 @@ def test_backtest_error_by_lead(spark, case):
         n_hours=("e", "size"), mae=("e", lambda x: np.abs(x).mean()), bias=("e", "mean")
     ).reset_index()
     assert_same_rows(models.backtest_error_by_lead(spark, tables_dir), exp)
+
+
+def test_zone_forecast_rollup(spark, case):
+    tables_dir, tr = case
+    zones = duck("SELECT point_id, zone FROM grid_points", tables_dir)
+    zone_of = dict(zip(zones["point_id"], zones["zone"]))
+
+    def paths(col):
+        out = {}
+        for item, s in brute.grid_series(tr, col).items():
+            c = s.index.max() + H
+            if (c - s.index.min()) / H < 24:
+                continue
+            f = brute.filled_before(s, c)
+            if f is None:
+                continue
+            out[item] = {c + k * H: float(f[c - 24 * H + (k % 24) * H]) for k in range(168)}
+        return out
+
+    ef, vol = paths("emissionfactor"), paths("total_volume")
+    rows = []
+    for item in set(ef) & set(vol):
+        if item not in zone_of:
+            continue
+        for t, v in ef[item].items():
+            if t in vol[item]:
+                rows.append((zone_of[item], t, vol[item][t], vol[item][t] * v))
+    per = _frame(rows, ["zone", "time", "volume", "num"])
+    exp = per.groupby(["zone", "time"]).agg(
+        n_points=("volume", "size"), total_volume=("volume", "sum"), num=("num", "sum")
+    ).reset_index()
+    exp["emissionfactor"] = np.where(exp["total_volume"] != 0, exp["num"] / exp["total_volume"], np.nan)
+    got = models.zone_forecast_rollup(spark, tables_dir)
+    assert_same_rows(got, exp[["zone", "time", "n_points", "total_volume", "emissionfactor"]])

@@ -12,7 +12,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.operators import baselines, evaluate, features, regression, series, smoothing
+from wattcast.operators import (
+    baselines,
+    evaluate,
+    features,
+    regression,
+    rollups,
+    series,
+    smoothing,
+)
 from wattcast.functions.columns import hours_between
 from wattcast.operators.baselines import BASELINE_SEASONS, KEY
 from wattcast.plans.common import tables
@@ -63,6 +71,47 @@ def forecast_seasonal_naive(spark: SparkSession, tables_dir: str, m: int = 24) -
     return baselines.seasonal_naive(inp.history, _final(inp), m, HORIZON)
 
 
+def zone_forecast_rollup(spark: SparkSession, tables_dir: str, m: int = 24) -> DataFrame:
+    """Next-week emission-factor forecast per market zone.
+
+    Each area's emission factor and total production are forecast with the
+    seasonal-naive rule (season ``m``) from the same cutoff; per zone and hour
+    the factor is the production-weighted mean over areas with both
+    forecasts, as the measured zone factor is. Areas missing from
+    ``grid_points`` are left out.
+    """
+    t = tables(spark, tables_dir)
+    inp = Inputs(training_rows(t))
+    cutoffs = _final(inp)
+    volume_bounds = series.first_value_times(inp.training, "total_volume")
+    volume_cutoffs = baselines.final_cutoffs(volume_bounds).select(
+        KEY, "first_time", "first_value_time"
+    )
+    ef = baselines.seasonal_naive(inp.history, cutoffs, m, HORIZON)
+    volume_history = cut_lineage(series.filled_history(inp.training, "total_volume"))
+    vol = baselines.seasonal_naive(
+        volume_history,
+        cutoffs.drop("first_value_time").join(volume_cutoffs.drop("first_time"), KEY),
+        m,
+        HORIZON,
+    ).withColumnRenamed("mean", "volume")
+    rows = rollups.with_zone(ef.join(vol, [KEY, "time"]), t.grid_points)
+    agg = rows.groupBy("zone", "time").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.sum("volume").alias("total_volume"),
+        F.sum(F.col("volume") * F.col("mean")).alias("_num"),
+    )
+    return agg.select(
+        "zone",
+        "time",
+        "n_points",
+        "total_volume",
+        F.when(F.col("total_volume") != 0, F.col("_num") / F.col("total_volume")).alias(
+            "emissionfactor"
+        ),
+    )
+
+
 def backtest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation windows of three folds per area with their actual values."""
     inp = inputs(spark, tables_dir)
