@@ -29,3 +29,16 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
     got = getattr(ingest, name)(spark, tables_dir)
     assert_same_rows(got, duck(CASES[name], tables_dir))
+
+
+def test_window_report_lists_windows_without_a_200_landing(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables_dir = f"{data_root}/sf0.1"
+    pages = spark.read.parquet(f"{tables_dir}/feed_pages.parquet")
+    window = ["point_id", "source", "is_forecast", "start_date", "end_date"]
+    never_ok = pages.groupBy(*window).agg(F.max((F.col("status") == 200).cast("int")).alias("ok"))
+    never_ok = never_ok.where(F.col("ok") == 0).select(*window)
+    report = ingest.feed_window_report(spark, tables_dir)
+    missing = never_ok.join(report.where(~F.col("complete")), window, "left_anti")
+    assert missing.count() == 0
