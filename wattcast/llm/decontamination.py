@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.words import mixed, pieces, shingle_lists
+from wattcast.llm.words import mixed, pieces, shingle_lists, slices
 
 HASHES = 64
 BLOCK = 8
@@ -25,6 +25,7 @@ BLOCK = 8
 ITEMS_AT_ONCE = 20_000
 # Cells of the table that tells whether any item has a minimum.
 CELLS = 1 << 18
+LEAK = "doc_id long, item_id long, n_shared long, n_item long"
 FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -74,30 +75,54 @@ def candidates(shingles: np.ndarray, text_of_block: np.ndarray, starts: np.ndarr
     return found
 
 
-def leaks_in(documents: DataFrame, items: list[tuple[int, np.ndarray]], percent: int) -> DataFrame:
-    """The leaks of a bounded list of items (id, distinct shingles)."""
-    ids, sets = [x[0] for x in items], [x[1] for x in items]
+class Items:
+    """A bounded list of items (id, distinct shingles) to search for."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], percent: int):
+        self.ids, self.sets, self.percent = [x[0] for x in items], [x[1] for x in items], percent
+        self.classes: list[SizeClass] = []
+
+    def found_in(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
+        """Number of the text, item id, shared shingles and shingles of the item, for each leak."""
+        self.classes = self.classes or size_classes(self.sets)
+        lists = list(shingle_lists(texts))
+        full = [k for k, x in enumerate(lists) if len(x)]
+        if not full:
+            return []
+        sizes = np.array([len(lists[k]) for k in full])
+        first = np.cumsum(sizes) - sizes
+        starts = np.concatenate([np.arange(a, a + n, BLOCK) for a, n in zip(first, sizes, strict=True)])
+        owner = np.repeat(full, -(-sizes // BLOCK))
+        rows = []
+        for text, item in sorted(candidates(np.concatenate([lists[k] for k in full]), owner, starts, self.classes)):
+            shared, n_item = int(np.isin(self.sets[item], lists[text]).sum()), len(self.sets[item])
+            if 100 * shared >= self.percent * n_item:
+                rows.append((text, self.ids[item], shared, n_item))
+        return rows
+
+
+def item_blocks(items: DataFrame, percent: int) -> Iterator[Items]:
+    """The items with words, ``ITEMS_AT_ONCE`` at a time."""
+    block = []
+    for row in items.select("item_id", "text").toLocalIterator():
+        shingles = next(shingle_lists(pa.array([row["text"]], pa.string())))
+        if len(shingles):
+            block.append((row["item_id"], np.unique(shingles)))
+        if len(block) == ITEMS_AT_ONCE:
+            yield Items(block, percent)
+            block = []
+    if block:
+        yield Items(block, percent)
+
 
+def leaks_of(documents: DataFrame, block: Items) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(sets)
         for batch in pieces(batches):
-            lists = list(shingle_lists(batch["text"]))
-            full = [k for k, x in enumerate(lists) if len(x)]
-            if not full:
-                continue
-            sizes = np.array([len(lists[k]) for k in full])
-            first = np.cumsum(sizes) - sizes
-            starts = np.concatenate([np.arange(a, a + n, BLOCK) for a, n in zip(first, sizes, strict=True)])
-            owner = np.repeat(full, -(-sizes // BLOCK))
-            rows = []
-            for text, item in sorted(candidates(np.concatenate([lists[k] for k in full]), owner, starts, classes)):
-                shared = int(np.isin(sets[item], lists[text]).sum())
-                if 100 * shared >= percent * len(sets[item]):
-                    rows.append({"doc_id": batch["doc_id"][text].as_py(), "item_id": ids[item], "n_shared": shared, "n_item": len(sets[item])})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([(x, pa.int64()) for x in ("doc_id", "item_id", "n_shared", "n_item")]))
-
-    return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, item_id long, n_shared long, n_item long")
+            if rows := block.found_in(batch["text"]):
+                text, *others = map(pa.array, zip(*rows, strict=True))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(text), *others], ["doc_id", "item_id", "n_shared", "n_item"])
+
+    return documents.select("doc_id", "text").mapInArrow(find, LEAK)
 
 
 def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
@@ -111,21 +136,27 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 75) -
     The items are the stated questions: they are taken in blocks of
     ``ITEMS_AT_ONCE``, each in one pass over the documents.
     """
-    found, block = [], []
-    for row in items.select("item_id", "text").toLocalIterator():
-        shingles = next(shingle_lists(pa.array([row["text"]], pa.string())))
-        if len(shingles):
-            block.append((row["item_id"], np.unique(shingles)))
-        if len(block) == ITEMS_AT_ONCE:
-            found.append(leaks_in(documents, block, percent))
-            block = []
-    found.append(leaks_in(documents, block, percent))
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionAll(more)
+    result = documents.sparkSession.createDataFrame([], LEAK)
+    for block in item_blocks(items, percent):
+        result = result.unionAll(leaks_of(documents, block))
     return result
 
 
+def without_leaks(documents: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of ``documents`` in which no item is found, with their columns."""
+    for block in item_blocks(items, percent):
+
+        @F.arrow_udf("boolean")
+        def clean(texts: pa.Array) -> pa.Array:
+            result = np.ones(len(texts), bool)
+            for at, length in slices(texts):
+                result[[at + row[0] for row in block.found_in(texts.slice(at, length))]] = False
+            return pa.array(result)
+
+        documents = documents.where(clean("text"))
+    return documents
+
+
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that is found in a document of the corpus."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -157,6 +157,19 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     return result.select(doc_id.alias("doc_id"), "n_shingles", F.coalesce("component_id", doc_id).alias("component_id"))
 
 
+def one_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """``documents`` with only the smallest id of each group of near copies, once.
+
+    Rows without an id all stay.
+    """
+    found = written(near_copies(documents, percent).where("doc_id is not null"), "near-copies")
+    later = written(found.where("component_id <> doc_id").select("doc_id").distinct(), "later-copies")
+    repeated = written(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    first = documents.join(small_side(later), "doc_id", "left_anti").select(*documents.columns)
+    once = first.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    return first.join(small_side(repeated), "doc_id", "left_anti").select(*documents.columns).unionAll(once)
+
+
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document of the corpus belongs to."""
     return near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))

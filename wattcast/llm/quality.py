@@ -127,6 +127,14 @@ def with_verdict(counted_documents: DataFrame, trees: Trees, limit: float = 0.5)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("bad_score") < limit))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that are kept, with their columns."""
+    found = written(documents.select("doc_id", counts_of("text").alias("counts")), "text-counts")
+    trees = fit_quality(found, labels)
+    rows = documents.select(F.struct("*").alias("row"), counts_of("text").alias("counts"))
+    return with_verdict(rows, trees).where("kept").select("row.*")
+
+
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts of every document and whether to keep it, by limits and by trees fitted to the labels."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
