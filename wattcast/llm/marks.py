@@ -11,17 +11,18 @@ answer to leave out what can't match, and compare the rest exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.llm.words import pieces
+from wattcast.llm.words import mixed, pieces
 
 # Bytes of text whose marks go to one bucket, on average.
 BUCKET_BYTES = 16 << 20
-PACKED = "bucket int, known boolean, keys binary, totals binary, sizes binary, marks binary"
+PACKED = "bucket int, totals binary, keys binary, sizes binary, marks binary"
 
 
 def text_bytes(documents: DataFrame) -> int:
@@ -34,61 +35,94 @@ def binary_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
+class Packed(NamedTuple):
+    """For each key the number of its marks here and, in one row, their low halves; ``totals`` is -1 where unknown."""
+
+    totals: np.ndarray
+    keys: np.ndarray
+    sizes: np.ndarray
+    marks: np.ndarray
+
+
+def dealt(rows: Packed, owner_bucket: np.ndarray, mark_bucket: np.ndarray) -> Iterator[tuple[int, Packed]]:
+    """Split rows by bucket: marks by their own, and rows with totals by ``owner_bucket`` too."""
+    owner = np.repeat(np.arange(len(rows.keys)), rows.sizes)
+    order = np.argsort(mark_bucket, kind="stable")
+    for b in np.union1d(mark_bucket, owner_bucket):
+        at = order[slice(*np.searchsorted(mark_bucket[order], [b, b + 1]))]
+        sizes = np.bincount(owner[at], minlength=len(rows.keys)).astype(np.int32)
+        has = (sizes > 0) | (owner_bucket == b)
+        totals = np.where(owner_bucket == b, rows.totals, -1).astype(np.int32)
+        yield int(b), Packed(totals[has], rows.keys[has], sizes[has], rows.marks[at])
+
+
+def as_table(rows: list[tuple[int, Packed]]) -> pa.RecordBatch:
+    columns = [pa.array([x.tobytes() for x in column], pa.binary()) for column in zip(*(r for _, r in rows), strict=True)] if rows else [pa.array([], pa.binary())] * 4
+    return pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int32()), *columns], ["bucket", "totals", "keys", "sizes", "marks"])
+
+
+def from_table(table: pa.Table) -> Packed:
+    kinds = {"totals": np.int32, "keys": np.int64, "sizes": np.int32, "marks": np.uint32}
+    return Packed(*(np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()))
+
+
 def shared_marks(documents: DataFrame, marks_of: Callable[[pa.Array], Iterator[np.ndarray]], n_bytes: int) -> DataFrame:
-    """``key``, ``n_marks``, ``shared`` for documents with ``key`` (a long) and ``text``.
+    """``key``, ``n_marks``, ``shared`` for each row of ``documents``, which has ``key`` (a long) and ``text``.
 
-    ``marks_of`` gives each text's distinct marks. Each row of ``documents``
-    yields one row with ``n_marks``; further rows of its key have null there.
-    ``shared`` packs the low 32 bits of marks that another row has too; the
-    rows of a key together hold all of them. ``n_bytes`` is the size of all
-    texts, and sets the number of buckets.
+    ``marks_of`` gives each text's distinct marks. ``shared`` packs the low 32
+    bits of those that another row has too. Of rows with equal keys one gets
+    the shared marks of all, and the others none. ``n_bytes`` is the size of
+    all texts, and sets the number of buckets.
 
     A mark that many documents have can't fill a bucket: of each run of texts
     only two of its holders are sent, and the others know already.
     """
     buckets = 1 + n_bytes // BUCKET_BYTES
+    home = lambda keys: (mixed(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(pieces(batches)):
-            keys = batch["key"].to_numpy()
+        """To a mark's bucket; what is known already goes to its document's, marked by a number below 0."""
+        for batch in pieces(batches):
             lists = list(marks_of(batch["text"]))
-            totals = np.array([len(x) for x in lists])
-            marks, owner = np.concatenate(lists), np.repeat(np.arange(len(lists)), totals)
+            keys, totals = batch["key"].to_numpy(), np.array([len(x) for x in lists], np.int32)
+            marks = np.concatenate(lists)
             order = np.argsort(marks)
             ordered = marks[order]
-            third = np.zeros(len(marks), bool)
-            third[2:] = ordered[2:] == ordered[:-2]
             known = np.zeros(len(marks), bool)
-            known[order[third]] = True
-            low = marks.astype(np.uint32)
-            told = np.bincount(owner[known], minlength=len(keys)).astype(np.int32)
-            rows = [(number % buckets, True, keys, totals.astype(np.int32), told, low[known])]
-            bucket = np.where(known, buckets, (marks >> np.uint64(32)) % np.uint64(buckets))
-            order = np.argsort(bucket, kind="stable")
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(bounds)):
-                at = order[bounds[b] : bounds[b + 1]]
-                has, sizes = np.unique(owner[at], return_counts=True)
-                rows.append((b, False, keys[has], np.zeros(0, np.int32), sizes.astype(np.int32), low[at]))
-            columns = [pa.array([int(r[0]) for r in rows], pa.int32()), pa.array([r[1] for r in rows]), *(pa.array([r[k].tobytes() for r in rows], pa.binary()) for k in range(2, 6))]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "known", "keys", "totals", "sizes", "marks"])
+            known[order[2:][ordered[2:] == ordered[:-2]]] = True
+            answered = -1 - home(keys)
+            bucket = np.where(known, np.repeat(answered, totals), ((marks >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))
+            yield as_table(list(dealt(Packed(totals, keys, totals, marks.astype(np.uint32)), answered, bucket)))
 
     def compare(table: pa.Table) -> pa.Table:
-        known = table["known"].to_numpy()
-        read = lambda name, kind, rows: np.frombuffer(b"".join(x for x, k in zip(table[name].to_pylist(), known, strict=True) if k == rows), kind)
-        marks, sizes = read("marks", np.uint32, False), read("sizes", np.int32, False)
-        order = np.argsort(marks)
-        same = marks[order][1:] == marks[order][:-1]
-        shared = np.zeros(len(marks), bool)
+        """Keep the marks that occur twice, and send them to their document's bucket."""
+        if table["bucket"][0].as_py() < 0:
+            return table
+        rows = from_table(table)
+        order = np.argsort(rows.marks)
+        same = rows.marks[order][1:] == rows.marks[order][:-1]
+        shared = np.zeros(len(rows.marks), bool)
         shared[order[1:][same]] = True
         shared[order[:-1][same]] = True
-        found = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[shared], minlength=len(sizes))
-        has = found > 0
-        told, totals = read("sizes", np.int32, True), read("totals", np.int32, True)
-        keys = np.concatenate([read("keys", np.int64, True), read("keys", np.int64, False)[has]])
-        n_marks = pa.concat_arrays([pa.array(totals), pa.nulls(int(has.sum()), pa.int32())])
-        lists = binary_lists(np.concatenate([read("marks", np.uint32, True), marks[shared]]), np.concatenate([told, found[has]]))
-        return pa.table({"key": keys, "n_marks": n_marks, "shared": lists})
+        owner = np.repeat(np.arange(len(rows.keys)), rows.sizes)[shared]
+        sizes = np.bincount(owner, minlength=len(rows.keys)).astype(np.int32)
+        has = sizes > 0
+        left = Packed(rows.totals[has], rows.keys[has], sizes[has], rows.marks[shared])
+        answered = -1 - home(left.keys)
+        return pa.Table.from_batches([as_table(list(dealt(left, np.full(len(left.keys), buckets), np.repeat(answered, left.sizes))))])
+
+    def gather(table: pa.Table) -> pa.Table:
+        """One row for each document, with all its shared marks."""
+        rows = from_table(table)
+        order = np.argsort(np.repeat(rows.keys, rows.sizes), kind="stable")
+        documents = np.argsort(rows.keys, kind="stable")
+        documents = documents[rows.totals[documents] >= 0]
+        keys = rows.keys[documents]
+        owners, counts = np.unique(np.repeat(rows.keys, rows.sizes), return_counts=True)
+        sizes = np.zeros(len(keys), np.int64)
+        sizes[np.searchsorted(keys, owners)] = counts
+        return pa.table({"key": keys, "n_marks": rows.totals[documents], "shared": binary_lists(rows.marks[order], sizes)})
 
     packed = documents.select("key", "text").mapInArrow(deal, PACKED)
-    return packed.groupBy("bucket").applyInArrow(compare, "key long, n_marks int, shared binary")
+    answers = packed.groupBy("bucket").applyInArrow(compare, PACKED)
+    return answers.groupBy("bucket").applyInArrow(gather, "key long, n_marks int, shared binary")

@@ -1,17 +1,15 @@
 """Group documents whose five-word shingles overlap by three quarters or more.
 
 Two sets of shingles are linked if they share at least 75 % of their union. A
-set of n shingles then has at least T = 0.75 n in common with its partner.
-This is a search for T occurrences in inverted lists, done as in DivideSkip:
-the lists of a set's n - T + 1 rarest shingles are merged to find partners,
-the T - 1 longer ones are skipped, and the partner's shingles are then probed
-for them by binary search.
-
-Three steps keep this linear in practice. Documents are left out that have
-fewer than T shingles in common with all others together. Equal sets are
-searched for once. And since only groups are asked for, a list's members are
-first compared with one of them; only members that are still in different
-groups after that are compared pair by pair.
+set of n shingles then has at least T = 0.75 n in common with its partner, so
+partners are found by a search for T occurrences in inverted lists, as in
+DivideSkip: short lists are merged, and the few long ones are only probed for
+sets that can still reach T.
+
+Before that, documents are left out that have fewer than T shingles in common
+with all others together, equal sets are made one, and the rest is parted into
+clusters by the n - T + 1 rarest shingles of each set, of which linked sets
+share at least one.
 """
 
 from __future__ import annotations
@@ -30,6 +28,8 @@ from wattcast.llm.words import shingle_lists, slices
 
 # Cells of the table that estimates how many sets a shingle is in; its size is fixed.
 CELLS, SLICES = 1 << 18, 64
+# Sets searched together.
+BLOCK_SETS = 1000
 # Stands for a missing document id.
 NO_ID = -(2**63)
 
@@ -66,7 +66,7 @@ def list_lengths(sets: DataFrame) -> np.ndarray:
 
 
 def short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``node``, ``n``: the rarest shingles of each set, one more than it may lack."""
+    """``shingle``, ``node``: the rarest shingles of each set, one more than it may lack."""
     lengths = list_lengths(sets)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,56 +77,85 @@ def short_lists(sets: DataFrame, percent: int) -> DataFrame:
                 keep = len(own) + (-percent * len(own)) // 100 + 1
                 chosen.append(own[np.lexsort((own, lengths[own & np.uint64(CELLS - 1)]))[:keep]])
             sizes = [len(x) for x in chosen]
-            columns = [np.concatenate(chosen).view(np.int64), np.repeat(batch["node"].to_numpy(), sizes), np.repeat(batch["n"].to_numpy(), sizes)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node", "n"])
+            columns = [np.concatenate(chosen).view(np.int64), np.repeat(batch["node"].to_numpy(), sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "node"])
 
-    return sets.mapInArrow(choose, "shingle long, node long, n int")
+    return sets.mapInArrow(choose, "shingle long, node long")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets overlap enough, by probing one set for the other's shingles."""
+def found_links(shingles: list[np.ndarray], percent: int, queries: np.ndarray, index: np.ndarray) -> list[tuple[int, int]]:
+    """Links between sets numbered in ``queries`` and in ``index`` that tie together all that are linked.
 
-    @F.arrow_udf("boolean")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            short, long = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-            at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-            shared = int((long[at] == short).sum())
-            out.append(100 * shared >= percent * (len(short) + len(long) - shared))
-        return pa.array(out, pa.bool_())
-
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(overlap("of_a", "of_b")).select("a", "b")
+    For each query the inverted lists of its shingles are merged by counting,
+    all but the longest few. Only sets counted often enough to reach the
+    threshold with those few are looked up in them, by binary search. Sets that
+    hang together already are not compared again.
+    """
+    sizes = np.array([len(x) for x in shingles])
+    n = len(sizes)
+    _, number, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    first = np.cumsum(sizes) - sizes
+    indexed = np.isin(np.arange(n), index)
+    holder = np.repeat(np.arange(n), sizes)
+    used = indexed[holder] & (times[number] > 1)
+    entries = np.sort(number[used] * n + holder[used])
+    bounds = np.searchsorted(entries, np.arange(len(times) + 1) * n)
+    holders = entries % n
+    group, links = np.arange(n), []
+    for q in queries:
+        own = number[first[q] : first[q] + sizes[q]]
+        lengths = bounds[own + 1] - bounds[own]
+        own = own[np.argsort(lengths, kind="stable")][int((lengths == 0).sum()) :]
+        least = -(-percent * sizes[q] // 100)
+        if len(own) < least:
+            continue
+        long = min(least - 1, int(least / (1 + np.log2(1 + lengths.max()))))
+        merged = own[: len(own) - long]
+        counts = np.bincount(np.concatenate([holders[bounds[t] : bounds[t + 1]] for t in merged]), minlength=n)
+        near = np.flatnonzero((counts >= least - long) & (group != group[q]))
+        if not len(near):
+            continue
+        wanted = own[len(own) - long :][:, None] * n + near
+        at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+        shared = counts[near] + (entries[at] == wanted).sum(0)
+        for other in near[100 * shared >= percent * (sizes[q] + sizes[near] - shared)]:
+            if group[other] != group[q]:
+                group[group == group[other]] = group[q]
+                links.append((int(q), int(other)))
+    return links
 
 
 def groups_of(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all linked sets. ``sets`` has ``node``, ``n`` and ``shingles``."""
-    lists = short_lists(sets, percent)
-    lists = written(lists.join(lists.groupBy("shingle").count().where("count > 1").select("shingle"), "shingle", "left_semi"), "short-lists")
-    close = (F.col("n") * 100 >= F.col("other_n") * percent) & (F.col("other_n") * 100 >= F.col("n") * percent)
-    ordered = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
-    links = groups = None
-    while True:
-        grouped = lists.withColumn("group", F.col("node"))
-        if groups is not None:
-            grouped = lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-        tally = grouped.groupBy("shingle", "group").agg(F.count("*").alias("members"), F.min(F.struct("node", "n")).alias("one"))
-        main = tally.groupBy("shingle").agg(F.max(F.struct("members", "group", "one")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-        main = main.select("shingle", F.col("main.group").alias("other_group"), F.col("main.one.node").alias("other"), F.col("main.one.n").alias("other_n"))
-        apart = written(grouped.join(main, "shingle").where("group <> other_group"), "apart")
-        more = written(linked(apart.where(close).select(*ordered).distinct(), sets, percent), "links")
-        if more.isEmpty():
-            break
-        links = more if links is None else links.unionAll(more)
-        groups = written(components(links), "groups")
-    # Whoever is outside a list's main group is now compared with everyone in it.
-    everyone = grouped.select("shingle", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-    rest = apart.select("shingle", "node", "n", "group").join(everyone, "shingle").where((F.col("group") != F.col("other_group")) & close)
-    more = written(linked(rest.select(*ordered).distinct(), sets, percent), "links")
-    if more.isEmpty():
-        return groups if groups is not None else more.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return written(components(more if links is None else links.unionAll(more)), "groups")
+    """``node`` and ``component`` of all linked sets. ``sets`` has ``node``, ``n`` and ``shingles``.
+
+    Sets that share one of their rarest shingles, directly or through others,
+    form a cluster, and all links lie within clusters. Clusters are searched
+    whole, many small ones at a time. A large one is dealt into blocks, and
+    every two blocks are searched together.
+    """
+    lists = written(short_lists(sets, percent), "short-lists")
+    least = lists.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    clusters = written(components(lists.join(least, "shingle").select(F.col("node").alias("a"), "b")), "clusters")
+    sizes = clusters.groupBy("component").agg((1 + F.floor(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    placed = written(clusters.join(sizes, "component"), "blocks")
+    tasks = 1 + placed.count() // BLOCK_SETS
+    mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = placed.withColumn("mine", mine).withColumn("other", other)
+    # Small clusters share a task by the hash of their number; blocks of a large one stay apart.
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
+        F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other"))
+    )
+    rows = sets.join(placed.select("node", "mine", task.alias("task")), "node").select("task", "mine", "node", "shingles")
+
+    def search(table: pa.Table) -> pa.Table:
+        nodes, mine = table["node"].to_numpy(), table["mine"].to_numpy()
+        shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        links = found_links(shingles, percent, np.flatnonzero(mine == mine.min()), np.flatnonzero(mine == mine.max()))
+        ends = nodes[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return written(components(rows.groupBy("task").applyInArrow(search, "a long, b long")), "groups")
 
 
 def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -140,7 +169,7 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     are not linked and have no ``component_id``.
     """
     known = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
-    found = shared_marks(known, shingle_sets, text_bytes(known)).select("key", "n_marks", (F.length("shared") / 4).cast("long").alias("n_shared"))
+    found = shared_marks(known, shingle_sets, text_bytes(known)).withColumn("n_shared", F.length("shared") / 4).drop("shared")
     found = written(found, "shared-shingles")
     enough = found.groupBy("key").agg(F.min("n_marks").alias("n"), F.sum("n_shared").alias("shared"))
     enough = written(enough.where(f"n > 0 and 100 * shared >= {percent} * n").select("key").where(f"key <> {NO_ID}"), "candidates")
@@ -151,7 +180,7 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = sets.select(F.col("key").alias("node"), (F.length("shingles") / 8).cast("int").alias("n"), "shingles").where("n > 0")
     groups = groups_of(written(sets, "sets"), percent)
     placed = members.join(firsts, "set").join(groups, "node", "left").select(F.col("key").alias("doc_id"), F.coalesce("component", "node").alias("component_id"))
-    sizes = found.where("n_marks is not null").select(F.col("key").alias("doc_id"), F.col("n_marks").cast("long").alias("n_shingles"))
+    sizes = found.select(F.col("key").alias("doc_id"), F.col("n_marks").cast("long").alias("n_shingles"))
     result = sizes.join(placed.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "doc_id", "left")
     doc_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
     return result.select(doc_id.alias("doc_id"), "n_shingles", F.coalesce("component_id", doc_id).alias("component_id"))

@@ -117,17 +117,16 @@ def repeated_runs(documents: DataFrame, n_bytes: int) -> DataFrame:
     found = written(shared_marks(documents, text_marks, n_bytes).where(F.length("shared") > 0).select("key", "shared"), "shared-marks")
     n_marks = found.agg(F.coalesce(F.sum(F.length("shared")), F.lit(0))).first()[0] // 4
     groups = 1 + n_marks * (RUN + 16) // GROUP_BYTES
-    marks = found.groupBy("key").agg(F.collect_list("shared").alias("shared"))
-    rows = documents.join(marks, "key").select("doc_id", "text_key", "text", "shared")
+    rows = documents.join(found, "key").select("doc_id", "text_key", "text", "shared")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = texts_of(batch["text"])
             all_, shared = stretches_of(texts), []
             bounds = np.searchsorted(all_.owner, np.arange(batch.num_rows + 1))
-            for k, parts in enumerate(batch["shared"].to_pylist()):
+            for k, packed in enumerate(batch["shared"].to_pylist()):
                 own = all_.mark[bounds[k] : bounds[k + 1]].astype(np.uint32)
-                shared.append(np.isin(own, np.frombuffer(b"".join(parts), np.uint32)))
+                shared.append(np.isin(own, np.frombuffer(packed, np.uint32)))
             start, stop, mark, owner = (x[np.concatenate(shared)] for x in all_)
             if not len(start):
                 continue
