@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from wattcast.llm.components import components
 from wattcast.llm.marks import binary_lists, shared_marks, text_bytes
@@ -38,7 +39,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     return (np.unique(x) for x in shingle_lists(column))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def packed_set(column: pa.Array) -> pa.Array:
     """The distinct shingles of each text in ascending order, 8 bytes each."""
     parts = [list(shingle_sets(column.slice(*run))) for run in slices(column)]

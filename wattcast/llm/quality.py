@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattcast.llm.tables import written
 from wattcast.llm.trees import Trees, fit_trees
 from wattcast.llm.words import SEPARATOR, STEP, counted, mixed, slices, span_hashes, texts_of, windows, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks", "n_digits"]
-COUNTS_TYPE = "struct<" + ",".join(f"{x}:bigint" for x in COUNTS) + ">"
+COUNTS_TYPE = T.StructType([T.StructField(x, T.LongType()) for x in COUNTS])
 # Shares that can only speak against a document: symbols, repeated lines, repeated words.
 AGAINST = [1, 2, 3]
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50

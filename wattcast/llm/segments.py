@@ -1,9 +1,9 @@
 """Tokenise each distinct word of a batch once.
 
 Tokenizers of this kind never join a word with the space that follows it. A
-text may therefore be cut before a space that ends a run of white space, and
-the ids of the parts follow each other exactly as in the whole text. Most
-parts are frequent words, so that only a tenth or so need the tokenizer.
+text may therefore be cut before certain spaces, and the ids of the parts
+follow each other exactly as in the whole text. Most parts are frequent words,
+so that only a tenth or so need the tokenizer.
 """
 
 from __future__ import annotations
@@ -15,36 +15,80 @@ import pyarrow as pa
 
 from wattcast.llm.words import texts_of
 
+# Distinct parts strung together for one call of the tokenizer.
+STRUNG = 1000
 # Bytes that may begin a white-space or control character in UTF-8.
 MAY_BE_SPACE = np.zeros(256, bool)
 MAY_BE_SPACE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-def segments(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The parts of all texts in order, and for each text the number of its first part (and a last bound)."""
+def before_last_space(data: np.ndarray) -> np.ndarray:
+    """For byte-level BPE, which leaves the last space of a run to the next word."""
+    return (data[1:-1] == 0x20) & ~MAY_BE_SPACE[data[2:]]
+
+
+def before_spaces(data: np.ndarray) -> np.ndarray:
+    """For SentencePiece, whose pieces may hold a run of spaces or the marker for one (which ends in 0x81)."""
+    return (data[1:-1] == 0x20) & (data[:-2] != 0x20) & (data[:-2] != 0x81)
+
+
+def segments(column: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts in order, and for each text the number of its first part (and a last bound).
+
+    ``cuts`` tells for each byte but the first and the last whether a part begins there.
+    """
     data, bounds = texts_of(column)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (data[1:-1] == 0x20) & ~MAY_BE_SPACE[data[2:]] if len(data) > 2 else False
+    if len(data) > 2:
+        cut[1:-2] = cuts(data)
     cut[bounds] = True
     at = np.flatnonzero(cut)
     parts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
     return parts, np.searchsorted(at, bounds)
 
 
-def gathered(lists: list, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``lists[i]`` for each i of ``index``, as one array, and the ends of the parts in it (first 0)."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    flat = np.concatenate([np.asarray(x, np.int32) for x in lists if len(x)] or [np.zeros(0, np.int32)])
-    first = np.cumsum(sizes) - sizes
-    ends = np.append(0, np.cumsum(sizes[index]))
-    steps = np.arange(ends[-1]) - np.repeat(ends[:-1] - first[index], sizes[index])
-    return flat[steps], ends
+def distinct_ids(parts: pa.Array, encode: Callable[[list[str]], list[np.ndarray]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of every part in one array, and the bounds of the parts in it.
+
+    Parts with one space before and none after them are strung together for
+    the tokenizer, many to a string; ``sizes``, the bytes that each id spells, tells where a part's
+    ids end. If the bytes don't add up each part is encoded by itself.
+    """
+    data, bounds = texts_of(parts)
+    spaced = np.zeros(len(parts), bool)
+    full = np.flatnonzero(np.diff(bounds) > 1)
+    first, last = bounds[full], bounds[full + 1] - 1
+    spaced[full] = (data[first] == 0x20) & ~MAY_BE_SPACE[data[first + 1]] & (data[last] > 0x20) & (data[last] != 0x81)
+    order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
+    strung, ends = texts_of(parts.take(pa.array(order)))
+    cuts = np.unique(np.append(np.arange(0, spaced.sum(), STRUNG), np.arange(spaced.sum(), len(parts) + 1)))
+    whole = strung.tobytes()
+    found = encode([whole[a:b].decode() for a, b in zip(ends[cuts[:-1]], ends[cuts[1:]], strict=True)])
+    ids = np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32)
+    spelled = np.append(0, np.cumsum(sizes[ids]))
+    at = np.searchsorted(spelled, ends)
+    if spelled[-1] != ends[-1] or (spelled[at] != ends).any():
+        found = encode(parts.to_pylist())
+        return np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32), np.append(0, np.cumsum([len(x) for x in found]))
+    counts = np.empty(len(parts), np.int64)
+    counts[order] = np.diff(at)
+    bounds = np.append(0, np.cumsum(counts))
+    return ids[spread(at[:-1][np.argsort(order)], counts)], bounds
+
+
+def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``first[i]``, ``first[i] + 1``, ... of each run, one run after the other."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + counts, counts)
 
 
-def encoded(column: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> Iterator[np.ndarray]:
-    """The ids of each text (null: none), with ``encode`` called on the distinct parts only."""
-    parts, first = segments(column)
+def encoded(column: pa.Array, encode: Callable[[list[str]], list[np.ndarray]], sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The ids of each text (null: none), with ``encode`` given the distinct parts only."""
+    parts, first = segments(column, before_last_space)
     distinct = parts.dictionary_encode()
-    ids, ends = gathered(encode(distinct.dictionary.to_pylist()), distinct.indices.to_numpy())
+    ids, bounds = distinct_ids(distinct.dictionary, encode, sizes)
+    index = distinct.indices.to_numpy()
+    counts = np.diff(bounds)[index]
+    all_ids, ends = ids[spread(bounds[index], counts)], np.append(0, np.cumsum(counts))
     for a, b in zip(ends[first[:-1]], ends[first[1:]], strict=True):
-        yield ids[a:b]
+        yield all_ids[a:b]

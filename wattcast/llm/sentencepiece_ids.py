@@ -10,7 +10,7 @@ part itself.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, decoders, models, normalizers
 
-from wattcast.llm.segments import gathered, segments
+from wattcast.llm.segments import STRUNG, before_spaces, distinct_ids, segments, spread
 from wattcast.llm.words import slices
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
+# Text encoded at once: the more, the fewer words are met for the first time.
+ENCODED_BYTES = 8 << 20
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6
 
 
@@ -77,30 +79,40 @@ def sentencepiece_ids(model: bytes, threads: int = 1):
         own, prefix = backend(model)
         reference = sentencepiece.SentencePieceProcessor(model_proto=model)
         mark = reference.piece_to_id(SPACE)
+        spelled = map(reference.id_to_piece, range(reference.get_piece_size()))
+        sizes = np.array([1 if reference.is_byte(k) else len(piece.replace(SPACE, " ").encode()) for k, piece in enumerate(spelled)])
 
-        def parts_of(texts: pa.Array) -> Iterator[pa.Array]:
-            parts, first = segments(texts)
+        def parts_of(texts: pa.Array) -> pa.Array:
+            parts, first = segments(texts, before_spaces)
             distinct = parts.dictionary_encode()
             words = distinct.dictionary.to_pylist()
-            ids = [x.ids for x in own.encode_batch_fast(words, add_special_tokens=False)]
-            decoded = own.decode_batch(ids, skip_special_tokens=False)
+            encode = lambda many: [np.array(x.ids, np.int32) for x in own.encode_batch_fast(many, add_special_tokens=False)]
+            ids, bounds = distinct_ids(distinct.dictionary, encode, sizes)
             # The library puts a marker before any text: a word with its own space is given without it.
-            bare = [w[1:] if prefix and w.startswith(" ") else w for w in words]
-            expected = reference.encode(bare, num_threads=threads)
-            same = np.array([a == (b or [mark]) for a, b in zip(ids, expected, strict=True)], bool)
-            back = np.array([a == b for a, b in zip(decoded, words, strict=True)], bool)
+            expected = reference.encode([w[1:] if prefix and w.startswith(" ") else w for w in words], num_threads=threads)
+            lengths = np.array([len(x) or 1 for x in expected], np.int64)
+            wanted = np.fromiter(chain.from_iterable(x or [mark] for x in expected), np.int32, lengths.sum())
+            same = lengths == np.diff(bounds)
+            if same.all():
+                same[np.repeat(np.arange(len(words)), lengths)[ids != wanted]] = False
+            strung = np.append(np.arange(0, len(words), STRUNG), len(words))
+            decoded = own.decode_batch([ids[bounds[a] : bounds[b]].tolist() for a, b in zip(strung[:-1], strung[1:], strict=True)], skip_special_tokens=False)
+            back = np.repeat([x == "".join(words[a:b]) for x, a, b in zip(decoded, strung[:-1], strung[1:], strict=True)], np.diff(strung)).astype(bool)
+            for k in np.flatnonzero(~back):
+                back[k] = own.decode(ids[bounds[k] : bounds[k + 1]].tolist(), skip_special_tokens=False) == words[k]
             index = distinct.indices.to_numpy()
-            flat, ends = gathered(ids, index)
-            lists = pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(flat, pa.int32()))
-            wrong = lambda ok: np.diff(np.append(0, np.cumsum(~ok[index]))[first]) == 0
-            yield pa.StructArray.from_arrays([lists, pa.array(wrong(same)), pa.array(wrong(back))], ["ids", "same_ids", "same_text"])
+            counts = np.diff(bounds)[index]
+            ends = np.append(0, np.cumsum(counts))
+            lists = pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids[spread(bounds[index], counts)], pa.int32()))
+            held = lambda ok: pa.array(np.diff(np.append(0, np.cumsum(~ok[index]))[first]) == 0)
+            return pa.StructArray.from_arrays([lists, held(same), held(back)], ["ids", "same_ids", "same_text"])
 
         texts = column.cast(pa.large_string()).fill_null("")
         if prefix:
             spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
             texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
-        found = [x for run in slices(texts) for x in parts_of(texts.slice(*run))]
-        return pa.concat_arrays(found)
+        found = [parts_of(texts.slice(*run)) for run in slices(texts, ENCODED_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("same_ids", pa.bool_()), ("same_text", pa.bool_())]))
 
     return ids_of
 

@@ -17,8 +17,8 @@ from wattcast.llm.tables import numbered, small_side, written
 def interleaved_shards(rows: DataFrame, shards: int, source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
-    Shard sizes differ by one row at most, and so does each source's share of
-    a shard from the exact proportion. Rows without a source form a source of
+    Shard sizes differ by one row at most, and each source's share of a shard
+    from the exact proportion by a row or two. Rows without a source form a source of
     their own. Rows are told apart by ``key``; rows with equal keys stay in the
     table and take neighbouring places. An empty table stays empty. Pass only
     the columns needed: all of them are moved twice. Columns named ``_group``,

@@ -36,23 +36,39 @@ MAGIC = b"IDS1"
 HEADER = len(MAGIC) + 32
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
+# Text encoded at once: the more, the fewer words are met for the first time.
+ENCODED_BYTES = 8 << 20
 # The dictionary is fitted on this many documents (those with the lowest
 # hashes), of at most this many characters each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2000, 20_000
 
 
-def id_arrays(own: Tokenizer, column: pa.Array, end_id: int) -> Iterator[np.ndarray]:
-    """The token ids of each text (null: empty), followed by ``end_id``."""
-    wide = "<u2" if max(own.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    for ids in encoded(column, lambda words: [x.ids for x in own.encode_batch_fast(words, add_special_tokens=False)]):
-        yield np.append(ids, end_id).astype(wide)
+class Encoder:
+    """Token ids of texts, as arrays of the narrowest unsigned type that fits."""
+
+    def __init__(self, definition: str, end_id: int):
+        self.own, self.end_id = Tokenizer.from_str(definition), end_id
+        n_ids = self.own.get_vocab_size()
+        added = self.own.get_added_tokens_decoder()
+        # In the vocabulary each character stands for one byte.
+        spelled = [len(added[k].content.encode()) if k in added else len(self.own.id_to_token(k) or "") for k in range(n_ids)]
+        self.sizes = np.array(spelled)
+        self.kind = "<u2" if max(n_ids, end_id + 1) <= 1 << 16 else "<u4"
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self.own.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def arrays(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text (null: empty), followed by the end id."""
+        for ids in encoded(column, self.encode, self.sizes):
+            yield np.append(ids, self.end_id).astype(self.kind)
 
 
 def trained_dictionary(documents: DataFrame, definition: str, end_id: int) -> bytes:
     """A Zstandard dictionary for id arrays, or nothing if there are too few to train on."""
     short = documents.where(F.length("text") <= SAMPLE_CHARS)
     rows = short.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(SAMPLE_DOCUMENTS).toArrow()
-    samples = [x.tobytes() for x in id_arrays(Tokenizer.from_str(definition), rows["text"].combine_chunks(), end_id)]
+    samples = [x.tobytes() for x in Encoder(definition, end_id).arrays(rows["text"].combine_chunks())]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -78,14 +94,14 @@ def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        own = Tokenizer.from_str(definition)
+        encoder = Encoder(definition, end_id)
         path, file, doc_ids, ends, counts, end, size = "", None, [], [], [], HEADER, 2
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=ENCODED_BYTES):
             if file is None:
                 path, file = create(folder, ".ids")
                 file.write(MAGIC + digest)
             doc_ids.append(pc.fill_null(batch["doc_id"], -(2**63)).to_numpy(zero_copy_only=False))
-            for ids in id_arrays(own, batch["text"], end_id):
+            for ids in encoder.arrays(batch["text"]):
                 frame = packer.compress(ids.tobytes())
                 file.write(frame)
                 end, size = end + len(frame), ids.itemsize

@@ -50,20 +50,20 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[bounds[0] : bounds[-1]], bounds - bounds[0]) if len(column) else Texts(data[:0], np.zeros(1, np.int64))
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Runs of rows (start, length) with about ``PIECE_BYTES`` of text each, or one longer text."""
+def slices(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of rows (start, length) with about ``size`` bytes of text each, or one longer text."""
     bounds = texts_of(column).bounds
     at = 0
     while at < len(column):
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         yield at, to - at
         at = to
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into the runs of ``slices``."""
     for batch in batches:
-        for run in slices(batch.column(column)):
+        for run in slices(batch.column(column), size):
             yield batch.slice(*run)
 
 
