@@ -84,6 +84,6 @@ def test_shards_have_equal_sizes_and_the_same_mixture(spark):
     assert sorted((r["shard"], r["slot"]) for r in found) == [(s, k) for s in range(10) for k in range(100)]
     share = Counter((r["shard"], r["source"]) for r in found)
     for source, n in Counter(r[2] for r in rows).items():
-        assert all(abs(share[s, source] - n / 10) <= 2 for s in range(10))
+        assert all(abs(share[s, source] - n / 10) <= 3 for s in range(10))
     assert interleaved_shards(frame(spark, []).drop("text"), 10).count() == 0
     assert interleaved_shards(frame(spark, rows[:3]).drop("text"), 10).agg(F.countDistinct("shard")).first()[0] == 3

@@ -18,7 +18,7 @@ def interleaved_shards(rows: DataFrame, shards: int, source: str = "source", key
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
     Shard sizes differ by one row at most, and each source's share of a shard
-    from the exact proportion by a row or two. Rows without a source form a source of
+    from the exact proportion by a few rows. Rows without a source form a source of
     their own. Rows are told apart by ``key``; rows with equal keys stay in the
     table and take neighbouring places. An empty table stays empty. Pass only
     the columns needed: all of them are moved twice. Columns named ``_group``,
@@ -28,8 +28,10 @@ def interleaved_shards(rows: DataFrame, shards: int, source: str = "source", key
     grouped = rows.withColumn("_group", F.xxhash64(F.lit(seed), source)).withColumn("_shuffle", F.xxhash64(F.lit(seed), key))
     by_source = numbered(grouped, ["_group", "_shuffle", key], "_place", "sources")
     sources = written(by_source.groupBy("_group").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows")), "source-sizes")
+    # Each source begins at an offset of its own, so that equally large ones don't come in bunches.
+    offset = (F.pmod("_group", F.lit(1000)) + 0.5) / 1000
     fractions = by_source.join(small_side(sources), "_group").withColumn(
-        "_fraction", (F.col("_place") - F.col("_first") + 0.5) / F.col("_rows")
+        "_fraction", (F.col("_place") - F.col("_first") + offset) / F.col("_rows")
     )
     total = sources.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
     mixed = numbered(fractions, ["_fraction", "_group", "_shuffle", key], "_order", "interleaved")
