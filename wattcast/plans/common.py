@@ -30,6 +30,13 @@ def export_readings(t: Tables) -> DataFrame:
     return latest_readings(export_lines(t))
 
 
-def merged_readings(t: Tables) -> DataFrame:
-    """Export readings merged with feed readings, newest stamp per key."""
-    return merge_readings(export_readings(t), feed_readings(t.feed_pages))
+def merged_readings(t: Tables, hours: DataFrame | None = None) -> DataFrame:
+    """Export readings merged with feed readings, newest stamp per key.
+
+    With ``hours`` (``point_id``, ``time``) only those readings are made.
+    """
+    lines, updates = export_lines(t), feed_readings(t.feed_pages)
+    if hours is not None:
+        lines = lines.join(hours, ["point_id", "time"], "left_semi")
+        updates = updates.join(hours, ["point_id", "time"], "left_semi")
+    return merge_readings(latest_readings(lines), updates)

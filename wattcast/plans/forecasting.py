@@ -8,6 +8,8 @@ later forecast runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from wattcast.operators import series
 from wattcast.operators.features import lag_calendar
 from wattcast.operators.forecaster import Forecaster, ForecastSpec
 from wattcast.operators.regression import DIRECT_FEATURES
+from wattcast.operators.requests import chosen_requests
 from wattcast.plans.common import tables
 from wattcast.plans.requests import RequestInputs
 from wattcast.plans.training import training_rows
@@ -27,10 +30,12 @@ KEY = "item_id"
 HOLDOUT_ROWS = 168
 
 
-def _split_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
+def _split_rows(t: Tables, before: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """Training rows marked train/test, and the train rows on their grid with
-    the one-week lag and known covariates."""
+    the one-week lag and known covariates. ``before`` leaves out later hours."""
     training = training_rows(t)
+    if before is not None:
+        training = training.where(F.col("time") < F.lit(before).cast("timestamp_ntz"))
     split = series.holdout_split(training, HOLDOUT_ROWS)
     # fitting and predicting both read these rows; materialise them once
     marked = cut_lineage(training.join(split, [KEY, "time"]))
@@ -40,14 +45,20 @@ def _split_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
     return marked, fit_rows
 
 
-def fit_forecaster(t: Tables, spec: ForecastSpec = ForecastSpec()) -> tuple[Forecaster, DataFrame]:
-    marked, fit_rows = _split_rows(t)
+def fit_forecaster(
+    t: Tables, spec: ForecastSpec = ForecastSpec(), before: dt.date | None = None
+) -> tuple[Forecaster, DataFrame]:
+    marked, fit_rows = _split_rows(t, before)
     return Forecaster.fit(fit_rows, spec), marked
 
 
-def train_and_save(spark: SparkSession, tables_dir: str, model_dir: str) -> Forecaster:
-    """Fit on all areas' training rows except the held-out week and save."""
-    model, _ = fit_forecaster(tables(spark, tables_dir))
+def train_and_save(
+    spark: SparkSession, tables_dir: str, model_dir: str, before: dt.date | None = None
+) -> Forecaster:
+    """Fit on all areas' training rows except the held-out week and save.
+
+    With ``before`` the model knows nothing of that date and later."""
+    model, _ = fit_forecaster(tables(spark, tables_dir), before=before)
     model.save(model_dir)
     return model
 
@@ -153,19 +164,28 @@ def forecast_requests_with_model(model: Forecaster, inputs: RequestInputs) -> Da
     return pred
 
 
-def publish_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast run: train and save the model, load it, forecast 168 hours
-    with quantiles for every request, and publish forecast, run-up and
-    covariate outputs per area and run date. Returns the forecast rows."""
+def publish_run(
+    spark: SparkSession, tables_dir: str, model_dir: str, run_date: dt.date, out_dir: str
+) -> DataFrame:
+    """Forecast one run date with the model saved in ``model_dir``.
+
+    Publishes forecast with quantiles, run-up and covariates per area for the
+    requests of that date, replacing an earlier run of it. Returns the forecast.
+    """
     t = tables(spark, tables_dir)
-    root = new_run_dir(spark, "publish")
-    train_and_save(spark, tables_dir, f"{root}/model")
-    model = Forecaster.load(spark, f"{root}/model")
-    inputs = RequestInputs(t)
-    prediction = forecast_requests_with_model(model, inputs)
-    key = [KEY, "run_date"]
-    write_partitioned(prediction, f"{root}/prediction", key, single_file=True)
-    write_partitioned(inputs.runup(), f"{root}/runup", key, single_file=True)
-    write_partitioned(inputs.future(), f"{root}/covariates", key, single_file=True)
-    return spark.read.parquet(f"{root}/prediction")
+    chosen = chosen_requests(t.forecast_requests).where(F.col("run_date") == F.lit(run_date))
+    run = RequestInputs(t, cut_lineage(chosen))
+    forecast = forecast_requests_with_model(Forecaster.load(spark, model_dir), run)
+    for name, rows in (("prediction", forecast), ("runup", run.runup()), ("covariates", run.future())):
+        write_partitioned(rows, f"{out_dir}/{name}", [KEY, "run_date"], single_file=True, order=["time"])
+    written = spark.read.schema(forecast.schema).parquet(f"{out_dir}/prediction")
+    return written.where(F.col("run_date") == F.lit(run_date)).select(*forecast.columns)
+
 
+def publish_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest requested run: a model trained on hours before its date, saved, loaded and applied."""
+    requests = chosen_requests(tables(spark, tables_dir).forecast_requests)
+    run_date = requests.agg(F.max("run_date")).first()[0]
+    root = new_run_dir(spark, "publish")
+    train_and_save(spark, tables_dir, f"{root}/model", before=run_date)
+    return publish_run(spark, tables_dir, f"{root}/model", run_date, root)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.functions.columns import plus_hours, to_ntz
-from wattcast.operators.readings import merge_readings, readings_as_of as _as_of
+from wattcast.operators.readings import readings_as_of as _as_of
 from wattcast.plans.common import export_lines, export_readings, tables
 from wattcast.session import cut_lineage, new_run_dir
 from wattcast.sinks.tables import read_back, write_partitioned
@@ -241,7 +241,7 @@ def upsert_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The stored readings table (a versioned snapshot in a new run folder)
     starts as the export readings; the feed readings are merged into it as
-    the next version, replacing only the keys they touch. Returns that version.
+    the next version, replacing only the keys they touch. Returns the table.
     """
     t = tables(spark, tables_dir)
     stored = SnapshotTable(
@@ -250,36 +250,32 @@ def upsert_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_into_stored(stored, export_readings(t), feed.feed_readings(t.feed_pages))
 
 
+STORED = [*READING_KEY, "volume", "emissionfactor", "updated_at", "prio", "start_date"]
+
+
 def merge_into_stored(stored: SnapshotTable, history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the stored readings; idempotent on rerun.
+    """Merge feed ``updates`` into the stored readings; returns the whole table.
 
-    Version 0 of the stored table is ``history`` (written once). Version 1
-    replaces the keys the updates touch with the newest of the stored and the
-    updated reading (the export wins ties); keys absent from the updates keep
-    their stored rows. Rerunning rebuilds version 1 from version 0.
+    The table begins as the export ``history``, which is read only if nothing
+    is stored yet. Each call adds a version in which the months that the
+    updates touch are rewritten. A stored row keeps all that decides between
+    versions of a reading (stamp, export before feed, request window), so
+    batches may come in any order, and again.
     """
-    spark = stored.spark
-    # the decoded updates are read several times (touched months, merge);
-    # they are small next to the history, so they are materialised once
-    updates = cut_lineage(updates)
-    if stored.latest_path() is None:
-        stored.write_version(
-            history.select(
-                *READING_KEY,
-                "volume",
-                "emissionfactor",
-                F.col("loaded_at").alias("updated_at"),
-                F.lit("export").alias("origin"),
-            ),
-            0,
-        )
-    base = stored.read(before=1)
-    keys = updates.select(*READING_KEY).distinct()
-    touched = base.join(keys, READING_KEY).select(
-        *READING_KEY, "volume", "emissionfactor", F.col("updated_at").alias("loaded_at")
+    # the decoded updates are read several times (touched months, merge)
+    updates = cut_lineage(
+        updates.withColumn("updated_at", F.col("fetched_at")).withColumn("prio", F.lit(0)).select(*STORED)
     )
-    stored.upsert(merge_readings(touched, updates), 1)
-    return stored.read()
+    if stored.latest_path() is None:
+        first = history.withColumn("updated_at", F.col("loaded_at")).withColumn("prio", F.lit(1))
+        stored.write_version(first.withColumn("start_date", F.lit(None).cast("date")).select(*STORED), 0)
+    current = stored.touched_by(updates).select(*STORED)
+    current = current.join(updates.select(*READING_KEY).distinct(), READING_KEY, "left_semi")
+    newest = F.max(F.struct("updated_at", "prio", "start_date", "volume", "emissionfactor")).alias("w")
+    merged = current.unionByName(updates).groupBy(*READING_KEY).agg(newest).select(*READING_KEY, "w.*").select(*STORED)
+    stored.upsert(merged, stored.next_version())
+    origin = F.when(F.col("prio") == 1, "export").otherwise("feed").alias("origin")
+    return stored.read().select(*STORED[:-2], origin)
 
 
 # ---------------------------------------------------------------- raw files

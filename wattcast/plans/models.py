@@ -272,8 +272,13 @@ def forecast_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENSEMBLE_MODELS = ["ets", "naive", "seasonal_168", "seasonal_24", "theta"]
 
 
-def _candidate_forecasts(inp: Inputs, cutoffs: DataFrame, group: list[str]) -> DataFrame:
-    """Forecasts of every ensemble candidate, one column per model."""
+def _candidate_forecasts(
+    inp: Inputs, cutoffs: DataFrame, group: list[str], models: list[str], how: str = "inner"
+) -> DataFrame:
+    """Forecasts of the candidates, one column per model.
+
+    An inner join keeps hours that all of them forecast, a full one every hour.
+    """
     hist = inp.history
     if "fold" in group:
         hist_rows = hist.join(cutoffs.select(KEY, "fold", "cutoff"), KEY).where(
@@ -285,13 +290,16 @@ def _candidate_forecasts(inp: Inputs, cutoffs: DataFrame, group: list[str]) -> D
     frames = {
         name: baselines.seasonal_naive(hist, cutoffs, m, HORIZON, group=group)
         for name, m in BASELINE_SEASONS.items()
+        if name in models
     }
-    frames["ets"] = smoothing.ets_forecast(s, cutoffs, group, HORIZON)
-    frames["theta"] = smoothing.theta_forecast(s, cutoffs, group, HORIZON)
+    if "ets" in models:
+        frames["ets"] = smoothing.ets_forecast(s, cutoffs, group, HORIZON)
+    if "theta" in models:
+        frames["theta"] = smoothing.theta_forecast(s, cutoffs, group, HORIZON)
     out = None
-    for name in ENSEMBLE_MODELS:
+    for name in models:
         f = frames[name].withColumnRenamed("mean", name)
-        out = f if out is None else out.join(f, [*group, "time"])
+        out = f if out is None else out.join(f, [*group, "time"], how)
     return out
 
 
@@ -300,7 +308,7 @@ def ensemble_weights(inp: Inputs, rounds: int = 10) -> dict[str, float]:
     actual = baselines.validation_actuals(inp.training, folds, HORIZON).where(
         F.col("actual").isNotNull()
     )
-    cands = _candidate_forecasts(inp, folds, [KEY, "fold"])
+    cands = _candidate_forecasts(inp, folds, [KEY, "fold"], ENSEMBLE_MODELS)
     scored = actual.join(cands, [KEY, "fold", "time"])
     return evaluate.greedy_ensemble(scored, ENSEMBLE_MODELS, rounds)
 
@@ -318,11 +326,22 @@ def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_ensemble_forecast(inp: Inputs, weights: dict[str, float], out_dir: str) -> DataFrame:
-    """Write each area's next-168-hour forecast as the weighted mean of the
-    candidates; returns the written rows."""
+    """Write each area's next-168-hour forecast; returns the written rows.
+
+    It is the weighted mean of the chosen candidates that have a forecast for
+    the area, so a short history leaves out candidates, not the area.
+    """
     spark = inp.training.sparkSession
-    cands = _candidate_forecasts(inp, _final(inp), [KEY])
-    mean = sum(F.lit(w) * F.col(m) for m, w in weights.items())
-    out = cands.select(KEY, "time", mean.alias("mean"))
-    write_partitioned(out, out_dir, [KEY], single_file=True)
-    return spark.read.parquet(out_dir)
+    chosen = {m: w for m, w in weights.items() if w > 0}
+    cands = _candidate_forecasts(inp, _final(inp), [KEY], sorted(chosen), "full")
+    total = sum(F.when(F.col(m).isNotNull(), w).otherwise(0.0) for m, w in chosen.items())
+    value = sum(F.coalesce(F.col(m), F.lit(0.0)) * w for m, w in chosen.items())
+    out = cands.select(KEY, "time", (value / total).alias("mean"))
+    write_partitioned(out, out_dir, [KEY], single_file=True, order=["time"])
+    return spark.read.schema(out.schema).parquet(out_dir).select(*out.columns)
+
+
+def ensemble_next_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's next 168 hours as the weighted mean of the candidates chosen on backtests."""
+    inp = inputs(spark, tables_dir)
+    return publish_ensemble_forecast(inp, ensemble_weights(inp), new_run_dir(spark, "ensemble"))

@@ -5,14 +5,12 @@ interprets zoned timestamps in the session time zone, so each job pins the
 session to UTC before building its plan.
 
 Jobs that cut lineage, keep streaming checkpoints or publish outputs write
-below the cluster's shared checkpoint folder (``spark.checkpoint.dir``). On a
-local master without that setting a private temporary folder is created, which
-is what unit tests use; on a cluster the setting is required.
+below the cluster's shared checkpoint folder (``spark.checkpoint.dir``), or
+below Spark's warehouse folder where that is not set.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +21,17 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-# Largest side, measured at run time, that adaptive execution may broadcast.
-RUNTIME_BROADCAST_BYTES = str(32 * 1024 * 1024)
-
-
 def prepare_session(spark: SparkSession) -> None:
-    """UTC hour keys, and broadcasts decided on measured sizes only.
-
-    Many plans join a generated side (hours exploded from a few bounds or
-    requests). Spark's static estimate sizes such a side by its input before
-    the explode and can broadcast millions of rows. Static broadcasting is
-    therefore off; adaptive execution still turns a join into a broadcast
-    when the shuffled side proves small at run time, and explicit hints (the
-    code list) are kept.
-    """
+    """UTC hour keys, and plans adapted to sizes measured at run time."""
     use_utc(spark)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
-    adaptive = "spark.sql.adaptive.autoBroadcastJoinThreshold"
-    if spark.conf.get(adaptive, None) in (None, ""):
-        spark.conf.set(adaptive, RUNTIME_BROADCAST_BYTES)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and published tables.
 
     Reads the checkpoint folder of the running context, then the
-    ``spark.checkpoint.dir`` setting. Only a local master may fall back to a
-    fresh temporary folder.
+    ``spark.checkpoint.dir`` setting, and last the warehouse folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -59,12 +40,7 @@ def work_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir", None
         )
         if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "set spark.checkpoint.dir to a shared folder; "
-                    "jobs keep checkpoints and outputs there"
-                )
-            root = tempfile.mkdtemp(prefix="wattcast-")
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")

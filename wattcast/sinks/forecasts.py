@@ -27,15 +27,14 @@ def write_forecast_csv(forecast: DataFrame, out_dir: str) -> None:
         "mean",
         F.col("item_id").alias("area"),
         "run_date",
-    ).sortWithinPartitions("area", "run_date", "timestamp")
+    )
     write_partitioned(
-        rows.repartition("area", "run_date").sortWithinPartitions(
-            "area", "run_date", "timestamp"
-        ),
+        rows,
         out_dir,
         ["area", "run_date"],
         fmt="csv",
         single_file=True,
+        order=["timestamp"],
         header="true",
     )
 

@@ -39,7 +39,7 @@ def file_headers(station_lines: DataFrame) -> DataFrame:
     for name in HEADER_COLUMNS:
         hdr = hdr.where(F.array_contains("fields", name))
     return hdr.groupBy(*_FILE).agg(
-        F.max(
+        F.min(
             F.struct(
                 F.col("line_no").alias("header_line"),
                 F.array_position("fields", "YYYYMMDD").cast("int").alias("pos_date"),
@@ -53,12 +53,10 @@ def file_headers(station_lines: DataFrame) -> DataFrame:
 def parsed_observations(station_lines: DataFrame) -> DataFrame:
     """Every data line of every file, parsed; ``time`` NULL marks a bad line.
 
-    Data lines are the non-blank, non-comment lines after the file's header.
+    Data lines are the non-blank lines after the file's first header.
     """
     headers = file_headers(station_lines)
-    data = station_lines.where(
-        (F.trim("line") != "") & ~F.col("line").startswith("#")
-    ).join(headers, _FILE)
+    data = station_lines.where(F.trim("line") != "").join(headers, _FILE)
     data = data.where(F.col("line_no") > F.col("header_line"))
     f = _fields(F.col("line"))
     date_text = F.get(f, F.col("pos_date") - 1)

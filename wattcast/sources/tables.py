@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wattcast.sinks.tables import is_folder
+
 SOURCE_TYPES = T.StructType(
     [
         T.StructField("type_code", T.IntegerType()),
@@ -123,6 +125,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def landing_folder(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from, be it a folder of files or one file."""
+    table = f"{tables_dir}/{name}.parquet"
+    return (table, "*.parquet") if is_folder(spark, table) else (tables_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

@@ -21,10 +21,14 @@ from wattcast.operators.rollups import zone_hourly
 from wattcast.session import new_run_dir, prepare_session
 from wattcast.sinks.tables import write_partitioned
 from wattcast.sources.exports import READING_KEY, quarantined_lines, typed_lines
-from wattcast.sources.tables import EXPORT_ROWS, read_table
+from wattcast.sources.tables import EXPORT_ROWS, landing_folder, read_table
 from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 
+# Landed files that one micro-batch takes; a long backlog is worked off in few batches.
+FILES_PER_BATCH = 100
+
+
 def export_line_stream(
     spark: SparkSession, source_dir: str, tables_dir: str, files_per_batch: int = 1,
     pattern: str = "*.parquet",
@@ -114,7 +118,8 @@ def ingest_export_stream(
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines ingested as a stream; the final readings table."""
     root = new_run_dir(spark, "stream-export-ingest")
-    out = ingest_export_stream(spark, tables_dir, tables_dir, root, 1, "export_rows.parquet")
+    source, pattern = landing_folder(spark, tables_dir, "export_rows")
+    out = ingest_export_stream(spark, source, tables_dir, root, FILES_PER_BATCH, pattern)
     return out.select(*READING_KEY, "volume", "emissionfactor", "loaded_at", "file_name", "n_lines")
 
 
@@ -206,7 +211,8 @@ def zone_totals_stream(
 def stream_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly zone totals from streamed export lines, late lines dropped."""
     root = new_run_dir(spark, "stream-zone-totals")
-    return zone_totals_stream(spark, tables_dir, tables_dir, root, 60, 1, "export_rows.parquet")
+    source, pattern = landing_folder(spark, tables_dir, "export_rows")
+    return zone_totals_stream(spark, source, tables_dir, root, 60, FILES_PER_BATCH, pattern)
 
 
 # ---------------------------------------------------------------- stale series
@@ -283,4 +289,5 @@ def stale_series_stream(
 def stream_stale_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area sources that stopped reporting, from streamed export lines."""
     root = new_run_dir(spark, "stream-stale-series")
-    return stale_series_stream(spark, tables_dir, tables_dir, root, 48, 1, "export_rows.parquet")
+    source, pattern = landing_folder(spark, tables_dir, "export_rows")
+    return stale_series_stream(spark, source, tables_dir, root, 48, FILES_PER_BATCH, pattern)

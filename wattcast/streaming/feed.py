@@ -31,7 +31,7 @@ from wattcast.session import new_run_dir, prepare_session
 from wattcast.sinks.tables import write_partitioned
 from wattcast.sources.exports import READING_KEY, typed_lines
 from wattcast.sources.feed import BODY, OK, WINDOW, _bad_volume, page_count, page_records
-from wattcast.sources.tables import FEED_PAGES, read_table
+from wattcast.sources.tables import FEED_PAGES, landing_folder, read_table
 from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 ship_by_value(__name__)
@@ -162,7 +162,7 @@ def feed_upsert_stream(
             "page",
             "pos",
         )
-        prev = readings.read(before=batch_id)
+        prev = readings.touched_by(updates, batch_id)
         keys = updates.select(*READING_KEY).distinct()
         current = prev.join(keys, READING_KEY).withColumn("page", F.lit(None).cast("int")).withColumn(
             "pos", F.lit(None).cast("int")
@@ -211,4 +211,5 @@ def feed_upsert_stream(
 def stream_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed pages applied to the export readings as a stream."""
     root = new_run_dir(spark, "stream-feed-upsert")
-    return feed_upsert_stream(spark, tables_dir, tables_dir, root, 1, "feed_pages.parquet")
+    source, pattern = landing_folder(spark, tables_dir, "feed_pages")
+    return feed_upsert_stream(spark, source, tables_dir, root, 100, pattern)

@@ -91,6 +91,19 @@ class SnapshotTable:
         schema = self.spark.read.parquet(next(iter(parts.values()))).schema
         return self._read_parts(list(parts.values()), schema)
 
+    def next_version(self) -> int:
+        """A number above all committed versions."""
+        versions = self._versions()
+        return versions[-1][0] + 1 if versions else 0
+
+    def touched_by(self, updates: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows of the partitions that ``updates`` fall in."""
+        parts = self._partitions(before)
+        names = [r[0] for r in updates.select(self.partition.alias("p")).distinct().collect()]
+        schema = self.read(before).schema
+        paths = [parts[p] for p in names if p in parts]
+        return self._read_parts(paths, schema) if paths else self.spark.createDataFrame([], schema)
+
     # ------------------------------------------------------------ writing
 
     def write_version(self, df: DataFrame, batch_id: int) -> None:
