@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wattcast.llm.files import create, open_file
 from wattcast.llm.tables import written
+from wattcast.llm.words import pieces
 from wattcast.session import new_run_dir
 
 SKIPPABLE = 0x184D2A5D
@@ -28,7 +29,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is fitted on this many pages (those with the lowest hashes),
 # of at most this many characters each.
-SAMPLE_PAGES, SAMPLE_CHARS = 1000, 50_000
+SAMPLE_PAGES, SAMPLE_CHARS = 300, 50_000
 
 
 def digest(payload: bytes) -> str:
@@ -96,10 +97,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     earlier = revisits(pages, least_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         path, file, n = "", None, 0
-        for batch in batches:
-            for row in (x for k in range(batch.num_rows) for x in batch.slice(k, 1).to_pylist()):
+        for batch in pieces(batches, "html"):
+            for row in batch.to_pylist():
                 if file is None:
                     path, file = create(folder, ".warc.zst")
                     file.write(struct.pack("<II", SKIPPABLE, len(dictionary)) + dictionary)
