@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType
 
 from wattcast.llm.components import components
 from wattcast.llm.marks import binary_lists, shared_marks, text_bytes
-from wattcast.llm.tables import small_side, written
+from wattcast.llm.tables import in_small_batches, small_side, written
 from wattcast.llm.words import shingle_lists, slices
 
 # Cells of the table that estimates how many sets a shingle is in; its size is fixed.
@@ -169,7 +169,7 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     count as one document with the links of all its texts. Rows without an id
     are not linked and have no ``component_id``.
     """
-    known = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
+    known = in_small_batches(documents).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
     found = shared_marks(known, shingle_sets, text_bytes(known)).withColumn("n_shared", F.length("shared") / 4).drop("shared")
     found = written(found, "shared-shingles")
     enough = found.groupBy("key").agg(F.min("n_marks").alias("n"), F.sum("n_shared").alias("shared"))

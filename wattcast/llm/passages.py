@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wattcast.llm.marks import binary_lists, shared_marks, text_bytes
 from wattcast.llm.suffixes import suffix_array
-from wattcast.llm.tables import small_side, written
+from wattcast.llm.tables import in_small_batches, small_side, written
 from wattcast.llm.words import MIX_A, MIX_B, STEP, Texts, pieces, texts_of
 
 RUN, SEED = 50, 20
@@ -230,7 +230,7 @@ def without_repeats(documents: DataFrame, with_text: bool = True) -> DataFrame:
     ``_spans`` are used inside.
     """
     text_key = F.xxhash64("text")
-    rows = documents.drop("cut").withColumn("_id", F.coalesce("doc_id", F.lit(NO_ID))).withColumn("_key", text_key)
+    rows = in_small_batches(documents).drop("cut").withColumn("_id", F.coalesce("doc_id", F.lit(NO_ID))).withColumn("_key", text_key)
     own = rows.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.xxhash64("_id", "_key").alias("key"), "text").where(F.length("text") > 0)
     # A text that an earlier document has as a whole goes as a whole.
     digests = own.select("doc_id", "text_key", F.md5("text").alias("digest"))

@@ -12,6 +12,15 @@ SMALL_ROWS = 1_000_000
 ROW_BITS = 33
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` as it is; from now on the session hands rows to Python 1,000 at a time.
+
+    The usual 10,000 texts take hundreds of megabytes in each task.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return texts
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared work folder: computed once, safe from lost executors."""
     path = new_run_dir(df.sparkSession, name)

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from wattcast.llm.files import create, open_file
 from wattcast.llm.segments import encoded
-from wattcast.llm.tables import written
+from wattcast.llm.tables import in_small_batches, written
 from wattcast.llm.words import pieces
 from wattcast.session import new_run_dir
 
@@ -85,7 +85,7 @@ def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int =
     The table has ``path``, ``first_id``, ``n_documents`` and ``n_ids``; a file
     it doesn't name comes from a task that was run again, and is not read.
     """
-    documents = documents.select("doc_id", "text")
+    documents = in_small_batches(documents).select("doc_id", "text")
     dictionary = trained_dictionary(documents, definition, end_id)
     uri, out = create(folder, ".dictionary")
     with out:
