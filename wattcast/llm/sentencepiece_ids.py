@@ -22,12 +22,13 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, decoders, models, normalizers
 
 from wattcast.llm.segments import STRUNG, before_spaces, distinct_ids, segments, spread
+from wattcast.llm.tables import in_small_batches
 from wattcast.llm.words import slices
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 # Text encoded at once: the more, the fewer words are met for the first time.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6
 
 
@@ -133,7 +134,7 @@ def decoded_texts(model: bytes):
 def with_ids(documents: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and the two checks of each document."""
     threads = int(documents.sparkSession.conf.get("spark.task.cpus", "1"))
-    found = documents.select("doc_id", sentencepiece_ids(model, threads)("text").alias("_found"))
+    found = in_small_batches(documents).select("doc_id", sentencepiece_ids(model, threads)("text").alias("_found"))
     return found.select("doc_id", F.size("_found.ids").cast("long").alias("n_tokens"), "_found.ids", "_found.same_ids", "_found.same_text")
 
 
