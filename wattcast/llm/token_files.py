@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from wattcast.llm.files import create, open_file
 from wattcast.llm.segments import encoded
 from wattcast.llm.tables import in_small_batches, written
-from wattcast.llm.words import pieces
+from wattcast.llm.words import joined, pieces
 from wattcast.session import new_run_dir
 
 MAGIC = b"IDS1"
@@ -37,7 +37,7 @@ HEADER = len(MAGIC) + 32
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
 # Text encoded at once: the more, the fewer words are met for the first time.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 16 << 20
 # The dictionary is fitted on this many documents (those with the lowest
 # hashes), of at most this many characters each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2000, 20_000
@@ -96,7 +96,7 @@ def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int =
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         encoder = Encoder(definition, end_id)
         path, file, doc_ids, ends, counts, end, size = "", None, [], [], [], HEADER, 2
-        for batch in pieces(batches, size=ENCODED_BYTES):
+        for batch in pieces(joined(batches, ENCODED_BYTES), size=ENCODED_BYTES):
             if file is None:
                 path, file = create(folder, ".ids")
                 file.write(MAGIC + digest)

@@ -67,6 +67,18 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(*run)
 
 
+def joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Put neighbouring Arrow batches together until they take ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def counted(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many values of ``mask`` are true between each pair of neighbouring bounds."""
     return np.diff(np.append(0, np.cumsum(mask, dtype=np.int64))[bounds])
