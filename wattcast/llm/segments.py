@@ -12,11 +12,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wattcast.llm.words import texts_of
 
 # Distinct parts strung together for one call of the tokenizer.
 STRUNG = 1000
+# Bytes of parts whose ids are kept.
+KNOWN_BYTES = 8 << 20
 # Bytes that may begin a white-space or control character in UTF-8.
 MAY_BE_SPACE = np.zeros(256, bool)
 MAY_BE_SPACE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -82,13 +85,41 @@ def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + counts, counts)
 
 
-def encoded(column: pa.Array, encode: Callable[[list[str]], list[np.ndarray]], sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The ids of each text (null: none), with ``encode`` given the distinct parts only."""
+class KnownParts:
+    """Gives the ids of parts, and keeps them so that each part is encoded once.
+
+    Beyond ``KNOWN_BYTES`` of parts all are forgotten, which bounds the memory.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], sizes: np.ndarray):
+        self.encode, self.sizes = encode, sizes
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts, self.ids, self.bounds = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def places(self, parts: pa.Array) -> np.ndarray:
+        """Where each of these distinct parts stands in ``bounds``."""
+        if self.parts.nbytes > KNOWN_BYTES:
+            self.forget()
+        found = pc.index_in(parts, value_set=self.parts)
+        if found.null_count:
+            new = parts.filter(found.is_null())
+            ids, bounds = distinct_ids(new, self.encode, self.sizes)
+            found = pc.fill_null(found, -1).to_numpy().copy()
+            found[found < 0] = len(self.parts) + np.arange(len(new))
+            self.parts = pa.concat_arrays([self.parts, new])
+            self.bounds = np.append(self.bounds, len(self.ids) + bounds[1:])
+            self.ids = np.append(self.ids, ids)
+        return np.asarray(found)
+
+
+def encoded(column: pa.Array, known: KnownParts) -> Iterator[np.ndarray]:
+    """The ids of each text (null: none)."""
     parts, first = segments(column, before_last_space)
     distinct = parts.dictionary_encode()
-    ids, bounds = distinct_ids(distinct.dictionary, encode, sizes)
-    index = distinct.indices.to_numpy()
-    counts = np.diff(bounds)[index]
-    all_ids, ends = ids[spread(bounds[index], counts)], np.append(0, np.cumsum(counts))
+    index = known.places(distinct.dictionary)[distinct.indices.to_numpy()]
+    counts = np.diff(known.bounds)[index]
+    all_ids, ends = known.ids[spread(known.bounds[index], counts)], np.append(0, np.cumsum(counts))
     for a, b in zip(ends[first[:-1]], ends[first[1:]], strict=True):
         yield all_ids[a:b]

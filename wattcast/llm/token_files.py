@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattcast.llm.files import create, open_file
-from wattcast.llm.segments import encoded
+from wattcast.llm.segments import KnownParts, encoded
 from wattcast.llm.tables import in_small_batches, written
 from wattcast.llm.words import joined, pieces
 from wattcast.session import new_run_dir
@@ -36,8 +36,8 @@ MAGIC = b"IDS1"
 HEADER = len(MAGIC) + 32
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
-# Text encoded at once: the more, the fewer words are met for the first time.
-ENCODED_BYTES = 16 << 20
+# Text encoded at once; bounds the arrays of a Python worker.
+ENCODED_BYTES = 4 << 20
 # The dictionary is fitted on this many documents (those with the lowest
 # hashes), of at most this many characters each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2000, 20_000
@@ -52,7 +52,7 @@ class Encoder:
         added = self.own.get_added_tokens_decoder()
         # In the vocabulary each character stands for one byte.
         spelled = [len(added[k].content.encode()) if k in added else len(self.own.id_to_token(k) or "") for k in range(n_ids)]
-        self.sizes = np.array(spelled)
+        self.known = KnownParts(self.encode, np.array(spelled))
         self.kind = "<u2" if max(n_ids, end_id + 1) <= 1 << 16 else "<u4"
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -60,7 +60,7 @@ class Encoder:
 
     def arrays(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (null: empty), followed by the end id."""
-        for ids in encoded(column, self.encode, self.sizes):
+        for ids in encoded(column, self.known):
             yield np.append(ids, self.end_id).astype(self.kind)
 
 
@@ -91,8 +91,11 @@ def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int =
     with out:
         out.write(dictionary)
     digest = hashlib.sha256(dictionary).digest()
+    # The tokenizer would otherwise use, and keep memory for, all cores of the machine in each task.
+    threads = documents.sparkSession.conf.get("spark.task.cpus", "1")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["RAYON_NUM_THREADS"] = threads
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         encoder = Encoder(definition, end_id)
         path, file, doc_ids, ends, counts, end, size = "", None, [], [], [], HEADER, 2
