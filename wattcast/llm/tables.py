@@ -28,6 +28,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Deal a written table of files out by ``path``, into as many tasks as there are files.
+
+    Without a number Spark would join the tasks again, as the names are small and not what they name.
+    """
+    return files.repartition(max(1, files.count()), "path")
+
+
 def small_side(table: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """Mark a written narrow table for broadcasting if it has at most ``rows`` rows."""
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table

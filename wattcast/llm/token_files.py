@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from wattcast.llm.files import create, open_file
 from wattcast.llm.segments import KnownParts, encoded
-from wattcast.llm.tables import in_small_batches, written
+from wattcast.llm.tables import in_small_batches, one_task_each, written
 from wattcast.llm.words import joined, pieces
 from wattcast.session import new_run_dir
 
@@ -168,8 +168,7 @@ def read_ids(files: DataFrame) -> DataFrame:
             keys = pa.array(own.doc_ids, mask=own.doc_ids == -(2**63))
             yield pa.RecordBatch.from_arrays([keys, pa.array(starts), pa.array(own.counts), pa.array(checks, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # A hash of the path deals the files out, several to a task if there are many.
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_task_each(placed).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

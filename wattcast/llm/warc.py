@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.llm.files import create, open_file
-from wattcast.llm.tables import written
+from wattcast.llm.tables import one_task_each, written
 from wattcast.llm.words import pieces
 from wattcast.session import new_run_dir
 
@@ -155,7 +155,7 @@ def read_archives(files: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return files.select("path").repartition("path").mapInArrow(read, schema)
+    return one_task_each(files.select("path")).mapInArrow(read, schema)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
