@@ -1,14 +1,15 @@
 """Fetching a paged feed in parallel and landing the raw page bodies.
 
-A forecast request needs the actual readings of four sources over the 28
-days before its run date and the forecast readings of three sources over the
-7 days from it. Each (area, source, kind, window) is answered in pages.
+A forecast request needs the actual readings of four sources over its run-up
+before the run date and the forecast readings of three sources over its
+horizon from it. Each (area, source, kind, window) is answered in pages.
 
 Fetching is two Spark stages of ``mapInPandas``: first page 1 of every
 window, then, from each page-1 body's last-page link, pages ``2..n``. Rows
 are spread over tasks before each stage, so fetches run in parallel across
 the cluster rather than in a driver loop. Every attempt is landed, failures
 included; a page is retried up to ``max_attempts`` times until it returns 200.
+Each stage's pages are written before they are used, so none is asked for again.
 
 The fetch function is injected: ``fetch(point_id, source, is_forecast,
 start_date, end_date, page, attempt) -> (status, body)``. It must be
@@ -27,14 +28,12 @@ from pyspark.sql import types as T
 
 from wattcast.functions.shipping import ship_by_value
 from wattcast.operators.requests import chosen_requests
+from wattcast.session import cut_lineage
 from wattcast.sources.exports import FORECAST_SOURCES, RENEWABLE_SOURCES
 from wattcast.sources.feed import BODY, OK, WINDOW, page_count
 
 ship_by_value(__name__)
 
-RUNUP_DAYS = 28
-FORECAST_DAYS = 7
-
 LANDED = T.StructType(
     [
         T.StructField("point_id", T.LongType()),
@@ -60,7 +59,7 @@ def request_windows(forecast_requests: DataFrame) -> DataFrame:
         F.col("item_id").alias("point_id"),
         F.explode(F.array(*[F.lit(s) for s in FORECAST_SOURCES])).alias("source"),
         F.lit(False).alias("is_forecast"),
-        F.date_sub("run_date", RUNUP_DAYS).alias("start_date"),
+        F.date_sub("run_date", F.col("runup_days")).alias("start_date"),
         F.col("run_date").alias("end_date"),
     )
     future = req.select(
@@ -68,7 +67,7 @@ def request_windows(forecast_requests: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.lit(s) for s in RENEWABLE_SOURCES])).alias("source"),
         F.lit(True).alias("is_forecast"),
         F.col("run_date").alias("start_date"),
-        F.date_add("run_date", FORECAST_DAYS).alias("end_date"),
+        F.date_add("run_date", F.ceil(F.col("horizon_hours") / 24).cast("int")).alias("end_date"),
     )
     return actual.unionByName(future).distinct()
 
@@ -98,11 +97,14 @@ def _fetcher(fetch: Fetch, max_attempts: int):
 def fetch_windows(
     windows: DataFrame, fetch: Fetch, max_attempts: int = 3, parallelism: int | None = None
 ) -> DataFrame:
-    """Land every page of every window: ``LANDED`` rows, one per attempt."""
+    """Land every page of every window: one row per attempt, as in the landed feed table.
+
+    ``page_id`` is a hash of the window, page and attempt, and the time of fetching.
+    """
     spark = windows.sparkSession
     n = parallelism or spark.sparkContext.defaultParallelism
     first = windows.select(*WINDOW, F.lit(1).alias("page")).repartition(n)
-    landed1 = first.mapInPandas(_fetcher(fetch, max_attempts), LANDED)
+    landed1 = cut_lineage(first.mapInPandas(_fetcher(fetch, max_attempts), LANDED))
     ok1 = landed1.where(F.col("status") == OK).select(
         *WINDOW,
         page_count(F.from_json("body", BODY).getField("hydra:view").getField("hydra:last")).alias(
@@ -112,5 +114,6 @@ def fetch_windows(
     rest = ok1.where(F.col("n") >= 2).select(
         *WINDOW, F.explode(F.sequence(F.lit(2), F.col("n"))).alias("page")
     ).repartition(n)
-    landed2 = rest.mapInPandas(_fetcher(fetch, max_attempts), LANDED)
-    return landed1.unionByName(landed2)
+    landed2 = cut_lineage(rest.mapInPandas(_fetcher(fetch, max_attempts), LANDED))
+    page_id = F.xxhash64(*WINDOW, "page", "attempt", "fetched_at").alias("page_id")
+    return landed1.unionByName(landed2).select(page_id, "*")
