@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, frame, prose, shingles
 from wattcast.llm import near_copies as near
+from wattcast.llm import passages
 from wattcast.llm.components import components
 from wattcast.llm.decontamination import benchmark_leaks, without_leaks
 from wattcast.llm.passages import without_repeats
@@ -77,8 +78,7 @@ def test_suffix_array():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda k: text[k:].tolist())
 
 
-def test_repeats_equal_brute_force(spark):
-    rows = documents()
+def without_earlier(rows):
     last = 1 << 62
     texts = [(last if i is None else i, (text or "").encode()) for i, text, _ in rows]
     first: dict[bytes, int] = {}
@@ -94,9 +94,33 @@ def test_repeats_equal_brute_force(spark):
         spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected.append((None if i == last else i, len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-    cut = without_repeats(frame(spark).withColumn("cut", F.lit(0)))
+    return sorted(expected, key=str)
+
+
+def cut_rows(documents):
+    cut = without_repeats(documents.withColumn("cut", F.lit(0)))
     found = cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256", F.coalesce("cut.text", F.lit("")))
-    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    return sorted(map(tuple, found.collect()), key=str)
+
+
+def test_repeats_equal_brute_force(spark):
+    assert cut_rows(frame(spark)) == without_earlier(documents())
+
+
+def test_passage_of_very_many_documents(spark, monkeypatch):
+    """Each document has other text around the passage, and still no suffix array outgrows its bound."""
+    bound, compared = 4096, passages.earliest
+
+    def bounded(stretches, ids):
+        assert sum(map(len, stretches)) <= 4 * bound
+        return compared(stretches, ids)
+
+    monkeypatch.setattr(passages, "GROUP_BYTES", bound)
+    monkeypatch.setattr(passages, "earliest", bounded)
+    line = prose(97, 20)
+    rows = documents() + [(1000 + k, f"{prose(2000 + k, 12)} {line} {prose(4000 + k // 2, 12)}", "a") for k in range(600)]
+    rows += [(2000 + k, "#" * (5000 + k), "a") for k in range(3)]
+    assert cut_rows(frame(spark, rows)) == without_earlier(rows)
 
 
 def test_leaks_equal_brute_force(spark):

@@ -9,6 +9,10 @@ wherever the run occurs. Neighbouring runs mostly have the same mark and travel
 together as one stretch of text. Stretches whose mark no other document has
 are left out, and the rest are gathered by mark into groups of fixed size,
 each of which gets its own suffix array.
+
+A passage that very many documents share has other text around it in each, so
+that its first and last mark have ever more different stretches. Marks with
+more than a group's worth are not gathered: their runs are compared one by one.
 """
 
 from __future__ import annotations
@@ -29,8 +33,10 @@ from wattcast.llm.tables import in_small_batches, small_side, written
 from wattcast.llm.words import MIX_A, MIX_B, STEP, Texts, pieces, texts_of
 
 RUN, SEED = 50, 20
-# Bytes of stretches for one suffix array, on average.
+# Bytes of stretches for one suffix array, on average, and the most that one mark may add to it.
 GROUP_BYTES = 1 << 20
+# Runs, of 50 bytes and an id, that every executor may hold.
+SMALL_RUNS = 100_000
 # Stands for a missing document id: such a document comes after all others.
 NO_ID = 2**63 - 1
 
@@ -109,6 +115,19 @@ def earliest(stretches: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return result[np.arange(ends[-1]) + np.repeat(first - ends[:-1], runs)], ends
 
 
+def single_runs(stretches: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``start`` and ``stop`` of each run in ``stretches`` that a smaller id has too.
+
+    Every run is a row of its own, so that no task has to hold all stretches of a mark.
+    """
+    places = F.explode(F.expr("sequence(start, stop - 1)")).alias("place")
+    runs = stretches.select("doc_id", "text_key", "start", "stretch", places)
+    runs = runs.select("doc_id", "text_key", "place", F.expr(f"substring(stretch, int(place - start) + 1, {RUN})").alias("run"))
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    firsts = small_side(written(firsts.select("run", "first_id"), "first-runs"), SMALL_RUNS)
+    return runs.join(firsts, "run").where("doc_id > first_id").select("doc_id", "text_key", F.col("place").alias("start"), (F.col("place") + 1).alias("stop"))
+
+
 def repeated_runs(documents: DataFrame, n_bytes: int) -> DataFrame:
     """``doc_id``, ``text_key`` and ``spans`` (starts and stops, 8 bytes each) of what to remove.
 
@@ -145,42 +164,42 @@ def repeated_runs(documents: DataFrame, n_bytes: int) -> DataFrame:
             sent |= ids == least
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array((mark >> np.uint64(24)) % np.uint64(groups)).cast(pa.int32()),
+                    pa.array((mark >> np.uint64(24)).astype(np.int64), mask=~sent),
                     pa.array(ids),
                     pa.array(batch["text_key"].to_numpy()[owner]),
                     pa.array(start - texts.bounds[owner]),
                     pa.array(stop - texts.bounds[owner]),
                     pc.if_else(pa.array(sent), spelled, pa.scalar(None, pa.binary())),
                 ],
-                ["group", "doc_id", "text_key", "start", "stop", "stretch"],
+                ["mark", "doc_id", "text_key", "start", "stop", "stretch"],
             )
 
     def compare(table: pa.Table) -> pa.Table:
-        sent = table["stretch"].is_valid()
-        known, table = table.filter(pc.invert(sent)), table.filter(sent)
-        columns = [[known[x].to_numpy()] for x in ("doc_id", "text_key", "start", "stop")]
-        if table.num_rows:
-            coded = table["stretch"].combine_chunks().dictionary_encode()
-            number, ids = coded.indices.to_numpy(), table["doc_id"].to_numpy()
-            least = np.full(len(coded.dictionary), NO_ID)
-            np.minimum.at(least, number, ids)
-            first_id, ends = earliest(coded.dictionary.to_pylist(), least)
-            runs = ends[number + 1] - ends[number]
-            bounds = np.append(0, np.cumsum(runs))
-            row = np.repeat(np.arange(len(number)), runs)
-            inside = np.arange(bounds[-1]) - bounds[row]
-            gone = first_id[ends[number[row]] + inside] < ids[row]
-            edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
-            cut = gone[1:] & gone[:-1] & (row[1:] != row[:-1])
-            starts = np.union1d(np.flatnonzero(edge == 1), np.flatnonzero(cut) + 1)
-            stops = np.union1d(np.flatnonzero(edge == -1), np.flatnonzero(cut) + 1)
-            at, base = row[starts], table["start"].to_numpy()[row[starts]] + inside[starts]
-            for column, more in zip(columns, (ids[at], table["text_key"].to_numpy()[at], base, base + stops - starts), strict=True):
-                column.append(more)
-        return pa.table(dict(zip(("doc_id", "text_key", "start", "stop"), map(np.concatenate, columns), strict=True)))
-
-    sent = rows.mapInArrow(send, "group int, doc_id long, text_key long, start long, stop long, stretch binary")
-    spans = sent.groupBy("group").applyInArrow(compare, "doc_id long, text_key long, start long, stop long")
+        coded = table["stretch"].combine_chunks().dictionary_encode()
+        number, ids = coded.indices.to_numpy(), table["doc_id"].to_numpy()
+        least = np.full(len(coded.dictionary), NO_ID)
+        np.minimum.at(least, number, ids)
+        first_id, ends = earliest(coded.dictionary.to_pylist(), least)
+        runs = ends[number + 1] - ends[number]
+        bounds = np.append(0, np.cumsum(runs))
+        row = np.repeat(np.arange(len(number)), runs)
+        inside = np.arange(bounds[-1]) - bounds[row]
+        gone = first_id[ends[number[row]] + inside] < ids[row]
+        edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
+        cut = gone[1:] & gone[:-1] & (row[1:] != row[:-1])
+        starts = np.union1d(np.flatnonzero(edge == 1), np.flatnonzero(cut) + 1)
+        stops = np.union1d(np.flatnonzero(edge == -1), np.flatnonzero(cut) + 1)
+        at, base = row[starts], table["start"].to_numpy()[row[starts]] + inside[starts]
+        return pa.table({"doc_id": ids[at], "text_key": table["text_key"].to_numpy()[at], "start": base, "stop": base + stops - starts})
+
+    span = "doc_id long, text_key long, start long, stop long"
+    # Without a mark are stretches that need no comparing: a smaller id is known to have them.
+    sent = written(rows.mapInArrow(send, f"mark long, {span}, stretch binary"), "stretches")
+    known, open_ = sent.where("mark is null").select("doc_id", "text_key", "start", "stop"), sent.where("mark is not null")
+    sizes = open_.groupBy("mark").agg(F.sum(F.col("stop") - F.col("start") + RUN - 1).alias("n_bytes"))
+    heavy = small_side(written(sizes.where(F.col("n_bytes") > GROUP_BYTES).select("mark"), "heavy-marks"))
+    light = open_.join(heavy, "mark", "left_anti").select(F.pmod("mark", F.lit(groups)).alias("group"), "doc_id", "text_key", "start", "stop", "stretch")
+    spans = light.groupBy("group").applyInArrow(compare, span).unionAll(known).unionAll(single_runs(open_.join(heavy, "mark", "left_semi")))
     return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
