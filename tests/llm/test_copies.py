@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def grouped(rows):
             if None not in (rows[a][0], rows[b][0]) and (linked or rows[a][0] == rows[b][0]):
                 group = [group[b] if g == group[a] else g for g in group]
     least = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}
-    return sorted(((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)), key=str)
+    texts = list({(r[0], frozenset(s)) for r, s in zip(rows, sets) if r[0] is not None and s})
+    links = Counter(a for a, s in texts for b, t in texts if (a, s) != (b, t) and 100 * len(s & t) >= 75 * len(s | t))
+    return sorted(((r[0], len(s), least[g], links[r[0]]) for r, s, g in zip(rows, sets, group)), key=str)
 
 
 def test_groups_equal_brute_force(spark):
@@ -37,6 +40,7 @@ def test_groups_equal_brute_force(spark):
     for k in range(60):  # copies of one text with ever more changes, of which some are linked only through others
         words = [w if rng.random() > 0.02 else f"new{rng.random()}" for w in words]
         rows.append((500 + k, " ".join(words), "d"))
+    rows += [(600, rows[-1][1], "d")] * 2 + [(601, rows[-1][1] + " end", "d"), (600, prose(96, 50), "d"), (602, prose(96, 50) + " end", "d")]
     found = near.near_copies(frame(spark, rows).withColumn("component", F.lit(1)))
     assert sorted(map(tuple, found.collect()), key=str) == grouped(rows)
 

@@ -29,6 +29,8 @@ from wattcast.llm.words import shingle_lists, slices
 
 # Cells of the table that estimates how many sets a shingle is in; its size is fixed.
 CELLS, SLICES = 1 << 18, 64
+# Sets, named by a checksum, that every executor may hold.
+SMALL_SETS = 250_000
 # Sets searched together.
 BLOCK_SETS = 1000
 # Stands for a missing document id.
@@ -84,13 +86,16 @@ def short_lists(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(choose, "shingle long, node long")
 
 
-def found_links(shingles: list[np.ndarray], percent: int, queries: np.ndarray, index: np.ndarray) -> list[tuple[int, int]]:
-    """Links between sets numbered in ``queries`` and in ``index`` that tie together all that are linked.
+def found_links(shingles: list[np.ndarray], copies: np.ndarray, percent: int, queries: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set its group, named by a set in it, and the number of texts that it is linked with.
+
+    Links between sets numbered in ``queries`` and in ``index`` are looked for,
+    which are the same sets or have none in common. ``copies`` tells how many
+    texts have each set.
 
     For each query the inverted lists of its shingles are merged by counting,
     all but the longest few. Only sets counted often enough to reach the
-    threshold with those few are looked up in them, by binary search. Sets that
-    hang together already are not compared again.
+    threshold with those few are looked up in them, by binary search.
     """
     sizes = np.array([len(x) for x in shingles])
     n = len(sizes)
@@ -102,7 +107,8 @@ def found_links(shingles: list[np.ndarray], percent: int, queries: np.ndarray, i
     entries = np.sort(number[used] * n + holder[used])
     bounds = np.searchsorted(entries, np.arange(len(times) + 1) * n)
     holders = entries % n
-    group, links = np.arange(n), []
+    group, links = np.arange(n), np.zeros(n, np.int64)
+    apart = not indexed[queries].any()
     for q in queries:
         own = number[first[q] : first[q] + sizes[q]]
         lengths = bounds[own + 1] - bounds[own]
@@ -113,21 +119,26 @@ def found_links(shingles: list[np.ndarray], percent: int, queries: np.ndarray, i
         long = min(least - 1, int(least / (1 + np.log2(1 + lengths.max()))))
         merged = own[: len(own) - long]
         counts = np.bincount(np.concatenate([holders[bounds[t] : bounds[t + 1]] for t in merged]), minlength=n)
-        near = np.flatnonzero((counts >= least - long) & (group != group[q]))
+        near = np.flatnonzero((counts >= least - long) & (np.arange(n) != q))
         if not len(near):
             continue
         wanted = own[len(own) - long :][:, None] * n + near
         at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
         shared = counts[near] + (entries[at] == wanted).sum(0)
-        for other in near[100 * shared >= percent * (sizes[q] + sizes[near] - shared)]:
-            if group[other] != group[q]:
-                group[group == group[other]] = group[q]
-                links.append((int(q), int(other)))
-    return links
+        linked = near[100 * shared >= percent * (sizes[q] + sizes[near] - shared)]
+        links[q] += copies[linked].sum()
+        if apart:
+            links[linked] += copies[q]
+        if (group[linked] != group[q]).any():
+            group[np.isin(group, group[linked])] = group[q]
+    return group, links
+
 
+def links_of(sets: DataFrame, percent: int) -> DataFrame:
+    """``set``, ``n_links``, ``a`` and ``b``: links counted for a set, and two nodes that hang together.
 
-def groups_of(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all linked sets. ``sets`` has ``node``, ``n`` and ``shingles``.
+    ``sets`` has ``node``, ``set``, ``copies`` and ``shingles``. A set has a row
+    for each task that found links of it.
 
     Sets that share one of their rarest shingles, directly or through others,
     form a cluster, and all links lie within clusters. Clusters are searched
@@ -147,27 +158,30 @@ def groups_of(sets: DataFrame, percent: int) -> DataFrame:
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
         F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other"))
     )
-    rows = sets.join(placed.select("node", "mine", task.alias("task")), "node").select("task", "mine", "node", "shingles")
+    rows = sets.join(placed.select("node", "mine", task.alias("task")), "node").select("task", "mine", "node", "set", "copies", "shingles")
 
     def search(table: pa.Table) -> pa.Table:
+        # A row that repeats id and text repeats its set.
+        table = table.take(pa.array(np.unique(table["set"].to_numpy(), return_index=True)[1]))
         nodes, mine = table["node"].to_numpy(), table["mine"].to_numpy()
         shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        links = found_links(shingles, percent, np.flatnonzero(mine == mine.min()), np.flatnonzero(mine == mine.max()))
-        ends = nodes[np.array(links, np.int64).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        group, links = found_links(shingles, table["copies"].to_numpy(), percent, np.flatnonzero(mine == mine.min()), np.flatnonzero(mine == mine.max()))
+        found = pa.table({"set": table["set"], "n_links": links, "a": nodes, "b": nodes[group]})
+        return found.filter(pa.array(links > 0))
 
-    return written(components(rows.groupBy("task").applyInArrow(search, "a long, b long")), "groups")
+    return written(rows.groupBy("task").applyInArrow(search, "set string, n_links long, a long, b long"), "found-links")
 
 
 def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``documents``.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each row of ``documents``.
 
     ``component_id`` is the smallest id that can be reached by links, the
-    document's own if it has none. Words are compared with A-Z lower-cased; a
+    document's own if it has none. ``n_links`` is the number of other documents
+    that share enough shingles with this one itself, equal ones included. Words are compared with A-Z lower-cased; a
     text of fewer than five words is one shingle, and a text that is missing or
     has no words has none and is linked with nothing. Rows that repeat an id
-    count as one document with the links of all its texts. Rows without an id
-    are not linked and have no ``component_id``.
+    count as one document with the links of all its different texts, which are
+    added up. Rows without an id are not linked and have no ``component_id``.
     """
     known = in_small_batches(documents).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
     found = shared_marks(known, shingle_sets, text_bytes(known)).withColumn("n_shared", F.length("shared") / 4).drop("shared")
@@ -175,16 +189,24 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     enough = found.groupBy("key").agg(F.min("n_marks").alias("n"), F.sum("n_shared").alias("shared"))
     enough = written(enough.where(f"n > 0 and 100 * shared >= {percent} * n").select("key").where(f"key <> {NO_ID}"), "candidates")
     texts = known.join(small_side(enough), "key", "left_semi").select("key", packed_set("text").alias("shingles")).where(F.length("shingles") > 0)
-    members = written(texts.select("key", F.md5("shingles").alias("set")), "set-members")
-    firsts = written(members.groupBy("set").agg(F.min("key").alias("node")), "sets")
-    sets = known.join(small_side(firsts.select(F.col("node").alias("key")).distinct()), "key", "left_semi").select("key", packed_set("text").alias("shingles"))
-    sets = sets.select(F.col("key").alias("node"), (F.length("shingles") / 8).cast("int").alias("n"), "shingles").where("n > 0")
-    groups = groups_of(written(sets, "sets"), percent)
-    placed = members.join(firsts, "set").join(groups, "node", "left").select(F.col("key").alias("doc_id"), F.coalesce("component", "node").alias("component_id"))
+    members = written(texts.select("key", F.md5("shingles").alias("set")).distinct(), "set-members")
+    firsts = written(members.groupBy("set").agg(F.min("key").alias("node"), F.count("*").alias("copies")), "sets")
+    sets = known.join(small_side(firsts.select(F.col("node").alias("key")).distinct()), "key", "left_semi").select(F.col("key").alias("node"), packed_set("text").alias("shingles"))
+    sets = sets.withColumn("set", F.md5("shingles")).join(small_side(firsts, SMALL_SETS), ["node", "set"])
+    links = links_of(written(sets, "sets"), percent)
+    placed = written(members.join(firsts, "set"), "placed-members")
+    # The sets of a repeated id hang together.
+    several = placed.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    ties = placed.join(several, "key").select(F.col("node").alias("a"), "b")
+    groups = written(components(links.select("a", "b").unionAll(ties)), "groups")
+    counts = links.groupBy("set").agg(F.sum("n_links").alias("n_links"))
+    placed = placed.join(groups, "node", "left").join(counts, "set", "left")
+    placed = placed.select(F.col("key").alias("doc_id"), F.coalesce("component", "node").alias("component_id"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    placed = placed.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.sum("n_links").alias("n_links"))
     sizes = found.select(F.col("key").alias("doc_id"), F.col("n_marks").cast("long").alias("n_shingles"))
-    result = sizes.join(placed.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "doc_id", "left")
+    result = sizes.join(placed, "doc_id", "left")
     doc_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
-    return result.select(doc_id.alias("doc_id"), "n_shingles", F.coalesce("component_id", doc_id).alias("component_id"))
+    return result.select(doc_id.alias("doc_id"), "n_shingles", F.coalesce("component_id", doc_id).alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def one_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -201,5 +223,5 @@ def one_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies that each document of the corpus belongs to."""
+    """The group of near copies that each document of the corpus belongs to, and how many it is linked with."""
     return near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))
