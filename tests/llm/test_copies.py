@@ -60,6 +60,13 @@ def test_one_document_of_each_group_stays(spark):
     assert ids.count(18) == 1 and len([i for i in ids if i and i >= 100]) == 7
 
 
+def test_repeated_id_with_and_without_words(spark):
+    text = prose(95, 50)
+    rows = [(1, text, "a"), (2, None, "a"), (2, text, "a"), (2, text, "a"), (3, None, "a"), (3, prose(94, 50), "a")]
+    assert sorted(map(tuple, near.near_copies(frame(spark, rows)).collect()), key=str) == grouped(rows)
+    assert sorted(r["doc_id"] for r in near.one_of_each(frame(spark, rows)).collect()) == [1, 3, 3]
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert near.near_copies(empty).count() == 0

@@ -186,7 +186,7 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     known = in_small_batches(documents).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
     found = shared_marks(known, shingle_sets, text_bytes(known)).withColumn("n_shared", F.length("shared") / 4).drop("shared")
     found = written(found, "shared-shingles")
-    enough = found.groupBy("key").agg(F.min("n_marks").alias("n"), F.sum("n_shared").alias("shared"))
+    enough = found.groupBy("key").agg(F.min(F.when(F.col("n_marks") > 0, F.col("n_marks"))).alias("n"), F.sum("n_shared").alias("shared"))
     enough = written(enough.where(f"n > 0 and 100 * shared >= {percent} * n").select("key").where(f"key <> {NO_ID}"), "candidates")
     texts = known.join(small_side(enough), "key", "left_semi").select("key", packed_set("text").alias("shingles")).where(F.length("shingles") > 0)
     members = written(texts.select("key", F.md5("shingles").alias("set")).distinct(), "set-members")
@@ -212,13 +212,13 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
 def one_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
     """``documents`` with only the smallest id of each group of near copies, once.
 
-    Rows without an id all stay.
+    An id with different texts keeps a row for each. Rows without an id all stay.
     """
     found = written(near_copies(documents, percent).where("doc_id is not null"), "near-copies")
     later = written(found.where("component_id <> doc_id").select("doc_id").distinct(), "later-copies")
     repeated = written(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     first = documents.join(small_side(later), "doc_id", "left_anti").select(*documents.columns)
-    once = first.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    once = first.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*documents.columns)
     return first.join(small_side(repeated), "doc_id", "left_anti").select(*documents.columns).unionAll(once)
 
 
