@@ -2,10 +2,12 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from wattcast.llm import segments
+from wattcast.llm.sentencepiece_ids import equal_parts
 from wattcast.llm.token_files import Encoder
 
 
@@ -19,3 +21,9 @@ def test_ids_equal_those_of_whole_texts(monkeypatch, known_bytes):
         found = list(encoder.arrays(pa.array(column, pa.string())))
         wanted = [[*encoder.own.encode(x or "", add_special_tokens=False).ids, 2] for x in column]
         assert [x.tolist() for x in found] == wanted
+
+
+def test_other_ids_are_noticed_beside_a_part_of_other_length():
+    ids, wanted = np.array([1, 2, 3, 4, 5, 6]), np.array([1, 2, 3, 9, 6])
+    found = equal_parts(ids, np.array([1, 2, 1, 1, 1]), wanted, np.array([1, 1, 1, 1, 1]))
+    assert found.tolist() == [True, False, False, False, True]

@@ -63,6 +63,15 @@ def backend(model: bytes) -> tuple[Tokenizer, bool]:
     return own, spec.add_dummy_prefix
 
 
+def equal_parts(ids: np.ndarray, counts: np.ndarray, wanted: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each part whether its ``counts`` ids equal the ``lengths`` wanted ones; parts follow each other in both arrays."""
+    same = counts == lengths
+    both = np.flatnonzero(same)
+    owner = np.repeat(both, counts[both])
+    same[owner[ids[np.repeat(same, counts)] != wanted[np.repeat(same, lengths)]]] = False
+    return same
+
+
 IDS_TYPE = "struct<ids:array<int>,same_ids:boolean,same_text:boolean>"
 
 
@@ -93,9 +102,7 @@ def sentencepiece_ids(model: bytes, threads: int = 1):
             expected = reference.encode([w[1:] if prefix and w.startswith(" ") else w for w in words], num_threads=threads)
             lengths = np.array([len(x) or 1 for x in expected], np.int64)
             wanted = np.fromiter(chain.from_iterable(x or [mark] for x in expected), np.int32, lengths.sum())
-            same = lengths == np.diff(bounds)
-            if same.all():
-                same[np.repeat(np.arange(len(words)), lengths)[ids != wanted]] = False
+            same = equal_parts(ids, np.diff(bounds), wanted, lengths)
             strung = np.append(np.arange(0, len(words), STRUNG), len(words))
             decoded = own.decode_batch([ids[bounds[a] : bounds[b]].tolist() for a, b in zip(strung[:-1], strung[1:], strict=True)], skip_special_tokens=False)
             back = np.repeat([x == "".join(words[a:b]) for x, a, b in zip(decoded, strung[:-1], strung[1:], strict=True)], np.diff(strung)).astype(bool)
