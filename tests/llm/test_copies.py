@@ -53,6 +53,21 @@ def test_large_cluster_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, near.near_copies(frame(spark, rows)).collect()), key=str) == grouped(rows)
 
 
+def test_sets_are_sent_to_few_tasks(spark):
+    """Many small groups of near copies that all have one passage in common: it brings no two groups together."""
+    passage, rows = prose(60, 12), []
+    for group in range(60):
+        words = prose(1000 + group, 80).split()
+        for copy in range(4):
+            words[20 * copy] = f"changed{copy}"
+            rows.append((10 * group + copy, " ".join(words) + " " + passage, "a"))
+    sets = frame(spark, rows).select(F.col("doc_id").alias("node"), near.packed_set("text").alias("shingles"))
+    sets = sets.withColumn("set", F.md5("shingles")).withColumn("copies", F.lit(1))
+    sent, _ = near.sent_sets(sets, 75)
+    assert sent.count() <= 1.2 * len(rows)
+    assert sorted(map(tuple, near.near_copies(frame(spark, rows)).collect()), key=str) == grouped(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = near.one_of_each(frame(spark)).collect()
     ids = [r["doc_id"] for r in kept]

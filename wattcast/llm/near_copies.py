@@ -7,14 +7,16 @@ DivideSkip: short lists are merged, and the few long ones are only probed for
 sets that can still reach T.
 
 Before that, documents are left out that have fewer than T shingles in common
-with all others together, equal sets are made one, and the rest is parted into
-clusters by the n - T + 1 rarest shingles of each set, of which linked sets
-share at least one.
+with all others together, and equal sets are made one. Of the n - T + 1 rarest
+shingles of each set linked sets share at least one. All sets that have one of
+these shingles form its family, and families with the same first member are
+one. A set is sent to its families only, mostly one or two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +88,34 @@ def short_lists(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(choose, "shingle long, node long")
 
 
-def found_links(shingles: list[np.ndarray], copies: np.ndarray, percent: int, queries: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Families(NamedTuple):
+    """Which pairs of sets are counted in this task, so that no link is counted in two.
+
+    Two sets may meet in several families. They count in the first they have in
+    common: ``keys`` holds each set's families in a fixed order, and ``own``
+    tells which of them this task counts.
+    """
+
+    keys: list[np.ndarray]
+    own: list[np.ndarray]
+    members: dict[int, np.ndarray]
+
+    @staticmethod
+    def of(keys: list[np.ndarray], own: list[np.ndarray]) -> Families:
+        every, owner = np.concatenate(keys), np.repeat(np.arange(len(keys)), [len(x) for x in keys])
+        order = np.argsort(every, kind="stable")
+        names, first = np.unique(every[order], return_index=True)
+        return Families(keys, own, dict(zip(names.tolist(), np.split(owner[order], first[1:]), strict=True)))
+
+    def counted(self, q: int, linked: np.ndarray) -> np.ndarray:
+        """Those of ``linked`` whose link with set ``q`` counts here."""
+        here = np.zeros(len(self.keys), bool)
+        for key, own in zip(self.keys[q][::-1].tolist(), self.own[q][::-1], strict=True):
+            here[self.members[key]] = own
+        return linked[here[linked]]
+
+
+def found_links(shingles: list[np.ndarray], copies: np.ndarray, percent: int, queries: np.ndarray, index: np.ndarray, families: Families) -> tuple[np.ndarray, np.ndarray]:
     """For each set its group, named by a set in it, and the number of texts that it is linked with.
 
     Links between sets numbered in ``queries`` and in ``index`` are looked for,
@@ -126,50 +155,64 @@ def found_links(shingles: list[np.ndarray], copies: np.ndarray, percent: int, qu
         at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
         shared = counts[near] + (entries[at] == wanted).sum(0)
         linked = near[100 * shared >= percent * (sizes[q] + sizes[near] - shared)]
+        if (group[linked] != group[q]).any():
+            group[np.isin(group, group[linked])] = group[q]
+        linked = families.counted(q, linked)
         links[q] += copies[linked].sum()
         if apart:
             links[linked] += copies[q]
-        if (group[linked] != group[q]).any():
-            group[np.isin(group, group[linked])] = group[q]
     return group, links
 
 
+def sent_sets(sets: DataFrame, percent: int) -> tuple[DataFrame, int]:
+    """``sets`` once for each task that looks for links of them, and the number of tasks for small families.
+
+    Small families share tasks, dealt by the remainder of their first member's
+    id. A family of more than ``BLOCK_SETS`` sets is dealt into blocks, and every two
+    blocks meet in a task. ``family`` names such a one; ``low`` and ``high``
+    are the task's blocks, or its number where it has small families, and
+    ``mine`` is the set's own.
+    """
+    lists = written(short_lists(sets, percent), "short-lists")
+    first = lists.groupBy("shingle").agg(F.min("node").alias("family"), F.count("*").alias("n")).where("n > 1").drop("n")
+    families = written(lists.join(first, "shingle").select("node", "family").distinct(), "families")
+    tasks = 1 + 2 * (families.count() // (2 * BLOCK_SETS))
+    blocks = (1 + F.floor(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
+    large = small_side(written(families.groupBy("family").agg(blocks).where("blocks > 1"), "large-families"))
+    members = families.join(large, "family", "left").groupBy("node").agg(
+        F.array_sort(F.collect_list(F.when(F.col("blocks").isNull(), F.col("family")))).alias("small"),
+        F.array_sort(F.collect_list(F.when(F.col("blocks").isNotNull(), F.struct("family", "blocks")))).alias("large"),
+    )
+    places = F.expr(f"""concat(
+        transform(array_distinct(transform(small, f -> pmod(f, {tasks}L))), t -> struct(cast(null as long) as family, t as low, t as high, t as mine)),
+        flatten(transform(large, f -> transform(sequence(0, f.blocks - 1), o -> struct(f.family as family,
+            least(o, pmod(xxhash64(node), f.blocks)) as low, greatest(o, pmod(xxhash64(node), f.blocks)) as high, pmod(xxhash64(node), f.blocks) as mine)))))""")
+    placed = written(members.select("node", "small", F.col("large.family").alias("large"), F.inline(places)), "placed-sets")
+    return sets.join(small_side(placed, SMALL_SETS), "node"), tasks
+
+
 def links_of(sets: DataFrame, percent: int) -> DataFrame:
     """``set``, ``n_links``, ``a`` and ``b``: links counted for a set, and two nodes that hang together.
 
     ``sets`` has ``node``, ``set``, ``copies`` and ``shingles``. A set has a row
     for each task that found links of it.
-
-    Sets that share one of their rarest shingles, directly or through others,
-    form a cluster, and all links lie within clusters. Clusters are searched
-    whole, many small ones at a time. A large one is dealt into blocks, and
-    every two blocks are searched together.
     """
-    lists = written(short_lists(sets, percent), "short-lists")
-    least = lists.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    clusters = written(components(lists.join(least, "shingle").select(F.col("node").alias("a"), "b")), "clusters")
-    sizes = clusters.groupBy("component").agg((1 + F.floor(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    placed = written(clusters.join(sizes, "component"), "blocks")
-    tasks = 1 + placed.count() // BLOCK_SETS
-    mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = placed.withColumn("mine", mine).withColumn("other", other)
-    # Small clusters share a task by the hash of their number; blocks of a large one stay apart.
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
-        F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other"))
-    )
-    rows = sets.join(placed.select("node", "mine", task.alias("task")), "node").select("task", "mine", "node", "set", "copies", "shingles")
+    rows, tasks = sent_sets(sets, percent)
 
     def search(table: pa.Table) -> pa.Table:
         # A row that repeats id and text repeats its set.
         table = table.take(pa.array(np.unique(table["set"].to_numpy(), return_index=True)[1]))
         nodes, mine = table["node"].to_numpy(), table["mine"].to_numpy()
+        family, low = table["family"][0].as_py(), table["low"][0].as_py()
+        small, large = ([np.array(x, np.int64) for x in table[name].to_pylist()] for name in ("small", "large"))
+        own = [np.append((x % tasks == low) & (family is None), y == family if family is not None else y != y) for x, y in zip(small, large, strict=True)]
+        families = Families.of([np.append(x, y) for x, y in zip(small, large, strict=True)], own)
         shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        group, links = found_links(shingles, table["copies"].to_numpy(), percent, np.flatnonzero(mine == mine.min()), np.flatnonzero(mine == mine.max()))
+        group, links = found_links(shingles, table["copies"].to_numpy(), percent, np.flatnonzero(mine == mine.min()), np.flatnonzero(mine == mine.max()), families)
         found = pa.table({"set": table["set"], "n_links": links, "a": nodes, "b": nodes[group]})
         return found.filter(pa.array(links > 0))
 
-    return written(rows.groupBy("task").applyInArrow(search, "set string, n_links long, a long, b long"), "found-links")
+    return written(rows.groupBy("family", "low", "high").applyInArrow(search, "set string, n_links long, a long, b long"), "found-links")
 
 
 def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
