@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattcast.llm.tables import written
+from wattcast.llm.tables import in_small_batches, written
 from wattcast.llm.trees import Trees, fit_trees
 from wattcast.llm.words import SEPARATOR, STEP, counted, mixed, slices, span_hashes, texts_of, windows, words_of
 
@@ -130,15 +130,14 @@ def with_verdict(counted_documents: DataFrame, trees: Trees, limit: float = 0.5)
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that are kept, with their columns."""
-    found = written(documents.select("doc_id", counts_of("text").alias("counts")), "text-counts")
-    trees = fit_quality(found, labels)
-    rows = documents.select(F.struct("*").alias("row"), counts_of("text").alias("counts"))
-    return with_verdict(rows, trees).where("kept").select("row.*")
+    texts = in_small_batches(documents).select("doc_id", F.struct("*").alias("row"), counts_of("text").alias("counts"))
+    found = written(texts, "counted-documents")  # with the texts, so that they are counted once
+    return with_verdict(found, fit_quality(found, labels)).where("kept").select("row.*")
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts of every document and whether to keep it, by limits and by trees fitted to the labels."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    found = written(documents.select("doc_id", counts_of("text").alias("counts")), "text-counts")
+    found = written(in_small_batches(documents).select("doc_id", counts_of("text").alias("counts")), "text-counts")
     trees = fit_quality(found, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return with_verdict(found, trees).select("doc_id", *(f"counts.{x}" for x in COUNTS[:5]), "base_failed", "kept", "bad_score")
