@@ -158,3 +158,12 @@ def test_leaks_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected) and len(expected) >= 4
     clean = without_leaks(frame(spark), spark.createDataFrame(questions, "item_id long, text string"))
     assert {r["doc_id"] for r in clean.collect()} == {r[0] for r in documents()} - {d for d, *_ in expected}
+
+
+def test_every_exact_item_is_found(spark):
+    """Items of 5 to 60 words, each copied into the middle of a long text."""
+    items = [(k, prose(4000 + k, 5 + k % 56)) for k in range(600)]
+    rows = [(10_000 + at, "\n".join(prose(5000 + k, 60) + " " + items[k][1] for k in range(at, at + 20)) + " " + prose(at, 40), "a") for at in range(0, 600, 20)]
+    found = benchmark_leaks(frame(spark, rows), spark.createDataFrame([*items, (None, items[3][1])], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found if r["item_id"] is not None} == {(10_000 + k // 20 * 20, k) for k in range(600)}
+    assert [r["doc_id"] for r in found if r["item_id"] is None] == [10_000]

@@ -4,7 +4,8 @@ An item is found in a document that has at least three quarters of the item's
 five-word shingles. MinHash estimates likeness of sets of similar size, so
 items are put into classes by length and each document is cut into
 overlapping windows that fit a class. An item and a window that share one of
-many minima become a candidate, and every candidate is checked exactly.
+many minima become a candidate, and every candidate is checked exactly. Items
+of a few shingles would be missed now and then, so each of theirs is looked up.
 """
 
 from __future__ import annotations
@@ -38,10 +39,36 @@ class SizeClass(NamedTuple):
     seen: np.ndarray
 
 
+class ShortItems(NamedTuple):
+    """All shingles of items with fewer than ``BLOCK``, in ascending order, and whose they are."""
+
+    shingles: np.ndarray
+    items: np.ndarray
+    seen: np.ndarray
+
+    @staticmethod
+    def of(sets: list[np.ndarray]) -> ShortItems:
+        short = [k for k, s in enumerate(sets) if len(s) < BLOCK]
+        every = np.concatenate([np.zeros(0, np.uint64), *(sets[k] for k in short)])
+        items = np.repeat(np.array(short, np.int64), [len(sets[k]) for k in short])
+        order = np.argsort(every)
+        seen = np.zeros(CELLS, bool)
+        seen[every & np.uint64(CELLS - 1)] = True
+        return ShortItems(every[order], items[order], seen)
+
+    def found_in(self, shingles: np.ndarray, texts: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of text and item numbers with a shingle in common; ``texts`` holds each shingle's text."""
+        at = np.flatnonzero(self.seen[shingles & np.uint64(CELLS - 1)])
+        first, last = (np.searchsorted(self.shingles, shingles[at], side) for side in ("left", "right"))
+        hits = last > first
+        return {(int(texts[k]), int(item)) for k, a, b in zip(at[hits], first[hits], last[hits], strict=True) for item in self.items[a:b]}
+
+
 def size_classes(sets: list[np.ndarray]) -> list[SizeClass]:
-    sizes = np.array([max(BLOCK, 1 << int(len(s)).bit_length() - 1) for s in sets])
+    """The classes of all items with ``BLOCK`` shingles or more."""
+    sizes = np.array([1 << int(len(s)).bit_length() - 1 for s in sets])
     classes = []
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes >= BLOCK]):
         members = np.flatnonzero(sizes == size)
         minima = np.stack([np.min(sets[m][:, None] * FACTORS, axis=0) for m in members])
         order = np.argsort(minima, axis=0)
@@ -81,10 +108,12 @@ class Items:
     def __init__(self, items: list[tuple[int, np.ndarray]], percent: int):
         self.ids, self.sets, self.percent = [x[0] for x in items], [x[1] for x in items], percent
         self.classes: list[SizeClass] = []
+        self.short: ShortItems | None = None
 
     def found_in(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """Number of the text, item id, shared shingles and shingles of the item, for each leak."""
-        self.classes = self.classes or size_classes(self.sets)
+        if self.short is None:
+            self.classes, self.short = size_classes(self.sets), ShortItems.of(self.sets)
         lists = list(shingle_lists(texts))
         full = [k for k, x in enumerate(lists) if len(x)]
         if not full:
@@ -93,8 +122,9 @@ class Items:
         first = np.cumsum(sizes) - sizes
         starts = np.concatenate([np.arange(a, a + n, BLOCK) for a, n in zip(first, sizes, strict=True)])
         owner = np.repeat(full, -(-sizes // BLOCK))
-        rows = []
-        for text, item in sorted(candidates(np.concatenate([lists[k] for k in full]), owner, starts, self.classes)):
+        every, rows = np.concatenate([lists[k] for k in full]), []
+        found = candidates(every, owner, starts, self.classes) | self.short.found_in(every, np.repeat(full, sizes))
+        for text, item in sorted(found):
             shared, n_item = int(np.isin(self.sets[item], lists[text]).sum()), len(self.sets[item])
             if 100 * shared >= self.percent * n_item:
                 rows.append((text, self.ids[item], shared, n_item))

@@ -22,7 +22,7 @@ LOWER[65:91] += 32
 # Odd constants of the splitmix64 generator.
 MIX_A, MIX_B, STEP = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 # Bytes of text worked on at once; bounds the numpy arrays of a Python worker.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 class Texts(NamedTuple):
