@@ -8,14 +8,16 @@ the weekend flag and the renewable totals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattcast.operators import align, series
+from wattcast.operators import align, past_runs, series
 from wattcast.plans.common import export_readings, tables
-from wattcast.session import new_run_dir
+from wattcast.session import cut_lineage, new_run_dir
 from wattcast.sinks.tables import read_back, write_partitioned
 from wattcast.sources import exports
 from wattcast.sources.stations import station_observations
 from wattcast.sources.tables import Tables
+from wattcast.sources.weather import temperature_blocks
 
 VALUE_COLUMNS = [
     "total_volume",
@@ -100,6 +102,18 @@ def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_input_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past runs with the covariates known at their date and the emission factor that followed.
+
+    The forecaster predicts from forecast production and weather; these rows
+    let it train on the same. What landed after a run date changes none of its rows.
+    """
+    t = tables(spark, tables_dir)
+    mix = export_readings(t).where("source = 'mix' and not is_forecast and emissionfactor is not null")
+    factors = cut_lineage(mix.select(F.col("point_id").alias("item_id"), "time", "emissionfactor"))
+    return past_runs.run_rows(t.export_rows, t.source_types, temperature_blocks(t.weather_blocks), t.grid_points, factors)
+
+
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area's last 168 training rows marked 'test', the rest 'train'."""
     return series.holdout_split(training_rows(tables(spark, tables_dir)), 168)

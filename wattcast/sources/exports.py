@@ -166,3 +166,30 @@ def scan_forecast_files(
     return _scan_by_file_pattern(
         export_rows, source_types, source, r"-hourly-forecast-[0-9]{8}\.csv"
     )
+
+
+def forecast_file_lines(export_rows: DataFrame, source_types: DataFrame) -> DataFrame:
+    """Lines of the weekly forecast files of sun and both winds, with the run date in the file's name.
+
+    Files whose eight digits are no date are left out. ``time`` is NULL where
+    the line has none that can be read.
+    """
+    pattern = r"^(.+)-hourly-forecast-([0-9]{8})\.csv$"
+    name = file_base_name()
+    prefixes = source_types.where(F.col("source").isin(*VALUE_COLUMN)).select("source", F.col("file_prefix").alias("_prefix"))
+    digits = F.nullif(F.regexp_extract(name, pattern, 2), F.lit(""))
+    lines = export_rows.select(
+        "*",
+        F.regexp_extract(name, pattern, 1).alias("_prefix"),
+        F.to_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd"))).alias("run_date"),
+    )
+    return lines.where(F.col("run_date").isNotNull()).join(F.broadcast(prefixes), "_prefix").select(
+        "point_id",
+        "source",
+        "run_date",
+        parse_utc_time("validfrom").alias("time"),
+        nan_to_null("volume_kwh").alias("volume"),
+        "loaded_at",
+        "file_name",
+        "line_no",
+    )
