@@ -1,6 +1,12 @@
 """Reference SQL (DuckDB dialect) for the training-table jobs, used by the tests."""
 
-from wattcast.plans.ingest_sql import INGEST_EXPORT_ROWS, INGEST_STATION_LINES, scan_history_files
+from wattcast.plans.ingest_sql import (
+    INGEST_EXPORT_ROWS,
+    INGEST_STATION_LINES,
+    PARSE_VALIDFROM,
+    WEATHER_VALUES,
+    scan_history_files,
+)
 
 BUILD_TRAINING_TABLE = f"""
 WITH r AS ({INGEST_EXPORT_ROWS}),
@@ -77,3 +83,44 @@ SELECT item_id, time,
             THEN 'test' ELSE 'train' END AS split
 FROM ({BUILD_TRAINING_TABLE})
 """
+
+FORECAST_INPUT_TRAINING_SET = rf"""
+WITH actual AS (
+  SELECT point_id AS item_id, time, emissionfactor FROM ({INGEST_EXPORT_ROWS})
+  WHERE source = 'mix' AND NOT is_forecast AND emissionfactor IS NOT NULL),
+files AS (
+  SELECT e.*, {PARSE_VALIDFROM} AS time,
+         regexp_extract(file_name, '([^/]+)-hourly-forecast-([0-9]{{8}})\.csv$', ['prefix', 'day']) AS part
+  FROM export_rows e),
+lines AS (
+  SELECT f.point_id AS item_id, CAST(try_strptime(f.part.day, '%Y%m%d') AS DATE) AS run_date, s.source, f.time,
+         CASE WHEN isnan(f.volume_kwh) THEN NULL ELSE f.volume_kwh END AS volume, f.loaded_at, f.file_name, f.line_no
+  FROM files f JOIN source_types s ON s.file_prefix = f.part.prefix
+  WHERE s.source IN ('sun', 'land-wind', 'sea-wind')),
+runs AS (SELECT DISTINCT item_id, run_date FROM lines WHERE run_date IS NOT NULL),
+newest AS (
+  SELECT * FROM lines WHERE time IS NOT NULL AND loaded_at <= timezone('UTC', CAST(run_date AS TIMESTAMP))
+  QUALIFY row_number() OVER (PARTITION BY item_id, run_date, source, time
+                             ORDER BY loaded_at DESC, file_name DESC, line_no DESC) = 1),
+volumes AS (
+  SELECT item_id, run_date, time, max(volume) FILTER (source = 'sun') AS sun,
+         max(volume) FILTER (source = 'land-wind') AS land, max(volume) FILTER (source = 'sea-wind') AS sea
+  FROM newest GROUP BY ALL),
+hours AS (
+  SELECT r.item_id, r.run_date, r.run_date + k * INTERVAL 1 HOUR AS time, CAST(k AS INTEGER) AS lead_hour
+  FROM runs r, range(168) t(k)),
+temperature AS (
+  SELECT h.item_id, h.run_date, h.time, v.value
+  FROM hours h JOIN grid_points g ON g.point_id = h.item_id
+  JOIN ({WEATHER_VALUES}) v ON v.location_id = g.location_id AND v.time = h.time
+   AND v.issued_at <= timezone('UTC', CAST(h.run_date AS TIMESTAMP))
+  WHERE v.model = 'seamless-a' AND v.variable = 'temperature_2m'
+  QUALIFY row_number() OVER (PARTITION BY h.item_id, h.run_date, h.time ORDER BY v.issued_at DESC, v.block_id DESC) = 1)
+SELECT h.item_id, h.run_date, h.time, h.lead_hour, v.sun + (v.land + v.sea) AS volume_green,
+       t.value AS air_temperature, isodow(h.time) >= 6 AS weekend,
+       b.emissionfactor AS ef_lag168, a.emissionfactor
+FROM hours h JOIN actual a ON a.item_id = h.item_id AND a.time = h.time
+LEFT JOIN volumes v ON v.item_id = h.item_id AND v.run_date = h.run_date AND v.time = h.time
+LEFT JOIN temperature t ON t.item_id = h.item_id AND t.run_date = h.run_date AND t.time = h.time
+LEFT JOIN actual b ON b.item_id = h.item_id AND b.time = h.time - INTERVAL 168 HOUR
+"""
