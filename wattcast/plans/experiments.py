@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from wattcast.functions.columns import plus_hours
 from wattcast.operators import baselines, pooled, series
-from wattcast.operators.features import lag_calendar
-from wattcast.operators.regression import DIRECT_FEATURES, HOUR_INDICATORS, complete_cases, with_indicators
+from wattcast.operators.regression import DIRECT_FEATURES, HOUR_INDICATORS, complete_cases, model_rows, with_indicators
 from wattcast.plans.common import tables
 from wattcast.plans.training import forecast_input_training_set, training_rows
 from wattcast.session import cut_lineage
@@ -35,12 +34,6 @@ COVARIATE_SETS = {
 }
 
 
-def model_rows(training: DataFrame) -> DataFrame:
-    """Training rows with the factor a week earlier, and all features as numbers."""
-    lags = lag_calendar(training, HORIZON).select(KEY, "time", "ef_lag168")
-    return with_indicators(training.join(lags, [KEY, "time"])).withColumn("intercept", F.lit(1.0))
-
-
 def forecaster_age_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of a model trained until each Monday in each later week, by its age in weeks.
 

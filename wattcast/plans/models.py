@@ -23,6 +23,7 @@ from wattcast.operators import (
 )
 from wattcast.functions.columns import hours_between
 from wattcast.operators.baselines import BASELINE_SEASONS, KEY
+from wattcast.operators.candidates import local_forecasts
 from wattcast.plans.common import tables
 from wattcast.plans.training import training_rows
 from wattcast.session import cut_lineage, new_run_dir
@@ -279,23 +280,7 @@ def _candidate_forecasts(
 
     An inner join keeps hours that all of them forecast, a full one every hour.
     """
-    hist = inp.history
-    if "fold" in group:
-        hist_rows = hist.join(cutoffs.select(KEY, "fold", "cutoff"), KEY).where(
-            F.col("time") < F.col("cutoff")
-        )
-    else:
-        hist_rows = hist
-    s = hist_rows.select(*group, "t", "y")
-    frames = {
-        name: baselines.seasonal_naive(hist, cutoffs, m, HORIZON, group=group)
-        for name, m in BASELINE_SEASONS.items()
-        if name in models
-    }
-    if "ets" in models:
-        frames["ets"] = smoothing.ets_forecast(s, cutoffs, group, HORIZON)
-    if "theta" in models:
-        frames["theta"] = smoothing.theta_forecast(s, cutoffs, group, HORIZON)
+    frames = local_forecasts(inp.history, cutoffs, group, models, HORIZON)
     out = None
     for name in models:
         f = frames[name].withColumnRenamed("mean", name)
