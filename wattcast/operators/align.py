@@ -57,7 +57,11 @@ def training_table(
     Temperature comes from the area's observation station; areas missing from
     ``grid_points`` keep a NULL temperature.
     """
-    wide = wide_actuals(readings)
+    return with_temperature(wide_actuals(readings), observations, grid_points)
+
+
+def with_temperature(wide: DataFrame, observations: DataFrame, grid_points: DataFrame) -> DataFrame:
+    """Add the area's station temperature, the weekend flag and green totals to hourly values."""
     stations = grid_points.select(
         F.col("point_id").alias("item_id"), "station_id"
     ).dropDuplicates(["item_id"])

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from wattcast.operators import align, past_runs, series
 from wattcast.plans.common import export_readings, tables
-from wattcast.session import cut_lineage, new_run_dir
+from wattcast.session import cut_lineage, new_run_dir, prepare_session
 from wattcast.sinks.tables import read_back, write_partitioned
 from wattcast.sources import exports
+from wattcast.sources.files import raw_series_files, raw_series_lines, station_lines_from_files
 from wattcast.sources.stations import station_observations
 from wattcast.sources.tables import Tables
 from wattcast.sources.weather import temperature_blocks
@@ -94,6 +95,35 @@ def regularize_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.regularize(align_history(spark, tables_dir), VALUE_COLUMNS)
 
 
+def training_table_from_folder(
+    spark: SparkSession, folder: str, source_types: DataFrame, grid_points: DataFrame, out_dir: str
+) -> DataFrame:
+    """Build the training table from raw files as they are downloaded.
+
+    ``folder`` holds export CSV files in ``<area id>/`` and station text files
+    in ``<station id>/`` folders. Each area gets every hour from its first to
+    its last; repeated lines are averaged. The table is written to
+    ``out_dir/table``, and the CSV files left out, with the reason, to
+    ``out_dir/left_out``. Returns the written table.
+    """
+    prepare_session(spark)
+    files = raw_series_files(spark, folder, source_types)
+    source = F.col("source")
+    lines = raw_series_lines(files).select(
+        "item_id",
+        "time",
+        F.when(source == "mix", F.col("volume")).alias("total_volume"),
+        "emissionfactor",
+        *[F.when(source == s, F.col("volume")).alias(c) for s, c in exports.VALUE_COLUMN.items()],
+    )
+    hours = series.regularize(lines, VALUE_COLUMNS)
+    observed = station_observations(station_lines_from_files(spark, folder, by_folder=True))
+    table = align.with_temperature(hours, observed, grid_points)
+    table.write.parquet(f"{out_dir}/table")
+    files.where("reason is not null").select("file_name", "reason").write.parquet(f"{out_dir}/left_out")
+    return spark.read.schema(table.schema).parquet(f"{out_dir}/table")
+
+
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regular series filled forward, then leading gaps backward."""
     reg = regularize_series(spark, tables_dir).drop("n_rows")

@@ -4,21 +4,22 @@ These sources turn files on disk into the landed-line tables the jobs read
 (``export_rows`` and ``station_lines``), so every job runs unchanged on raw
 files.
 
-Each file is read whole (``wholetext``) and split into numbered lines with
-``posexplode``, which keeps line numbers (needed to break ties between
-repeated lines) without any driver-side listing. A file must therefore fit
-in one task: export files hold one area-year (at most 8,784 hourly lines) and
-station files one station's archive. Export files may order their
-columns differently from year to year, so every file's columns are bound by
-the names in its own header line, never by position. Quoted fields may hold
-commas.
+Export files hold one area-year (at most 8,784 hourly lines) and are read
+whole (``wholetext``), so that a file's header is at hand for all its lines.
+They may order their columns differently from year to year: every file's
+columns are bound by the names in its own header line, never by position.
+Quoted fields may hold commas. Station files grow with their archive and are
+read in parts by several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattcast.functions.columns import nan_to_null, parse_utc_time
+from wattcast.session import cut_lineage
+from wattcast.sources.exports import FORECAST_SOURCES
 from wattcast.sources.tables import EXPORT_ROWS
 
 # Header names of the columns the jobs use.
@@ -37,29 +38,31 @@ _KINDS = [
 
 
 def file_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """``(file_name, line_no, line, modified_at)`` for every line of every file."""
+    """``(file_name, line_no, line, modified_at)`` for every line of every file.
+
+    A long file is read by several tasks. Each part of it knows where it
+    begins in the file, so lines are counted per part and numbered on from the
+    parts before it.
+    """
     raw = (
         spark.read.format("text")
-        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("part"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
-            "value",
+            F.monotonically_increasing_id().alias("at"),
+            F.col("value").alias("line"),
         )
     )
-    # the text after a file's final line break is not a line
-    text = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
-    lines = raw.select(
-        "file_name",
-        "modified_at",
-        F.posexplode(F.split(text, "\\r?\\n")).alias("pos", "line"),
-    )
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "modified_at"
-    )
+    raw = cut_lineage(raw)  # ``at`` must be the same when lines are counted and numbered
+    parts = raw.groupBy("file_name", "part").agg(F.min("at").alias("first_at"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    number = F.col("at") - F.col("first_at") + F.col("before") + 1
+    return raw.join(parts, ["file_name", "part"]).select("file_name", number.cast("int").alias("line_no"), "line", "modified_at")
 
 
 # A comma outside double quotes separates fields.
@@ -167,14 +170,67 @@ def export_rows_from_csv(
     return row.select(*[F.col(f.name).cast(f.dataType) for f in EXPORT_ROWS.fields])
 
 
-def station_lines_from_files(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
+def raw_series_files(spark: SparkSession, path: str, source_types: DataFrame) -> DataFrame:
+    """One row per CSV file in ``<area id>/`` folders under ``path``, and why it can't be used, if so.
+
+    Yearly files of the four forecast sources (``<prefix>-<yyyy>-hourly.csv``)
+    have no ``reason``; corrections, forecasts, daily totals and other
+    production types do, as does a file without the columns it needs.
+    """
+    name, folder = F.substring_index("file_name", "/", -1), F.substring_index(F.substring_index("file_name", "/", -2), "/", 1)
+    raw = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .load(path)
+        .select(F.col("_metadata.file_path").alias("file_name"), F.split(F.regexp_replace("value", "\\r?\\n$", ""), "\\r?\\n").alias("lines"))
+    )
+    header = _fields(F.regexp_replace(F.col("lines")[0], "^\ufeff", ""))
+    prefixes = source_types.where(F.col("source").isin(*FORECAST_SOURCES)).select("source", F.col("file_prefix").alias("prefix"))
+    yearly = F.regexp_extract(name, r"^(.+)-[0-9]{4}-hourly\.csv$", 1)
+    files = raw.select(
+        "file_name",
+        "lines",
+        folder.try_cast("long").alias("item_id"),
+        yearly.alias("prefix"),
+        *[F.array_position(header, x).cast("int").alias(p) for p, x in (("p_time", TIME_HEADER), ("p_volume", VOLUME_HEADER), ("p_factor", FACTOR_HEADER))],
+    ).join(F.broadcast(prefixes), "prefix", "left")
+    reason = (
+        F.when(F.col("prefix") == "", "not a yearly file of hourly values")
+        .when(F.col("source").isNull(), "production type that is not forecast from")
+        .when(F.col("item_id").isNull(), "folder is not named by an area id")
+        .when((F.col("p_time") == 0) | (F.col("p_volume") == 0) | ((F.col("source") == "mix") & (F.col("p_factor") == 0)), "column missing")
+    )
+    return files.withColumn("reason", reason)
+
+
+def raw_series_lines(files: DataFrame) -> DataFrame:
+    """``(item_id, source, time, volume, emissionfactor)`` for every line with a time of the usable files."""
+    lines = files.where("reason is null").select("item_id", "source", "p_time", "p_volume", "p_factor", F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line"))
+    fields = lines.withColumn("f", _fields(F.col("line")))
+    number = lambda place: nan_to_null(F.get("f", F.col(place) - 1).try_cast("double"))
+    return fields.select(
+        "item_id",
+        "source",
+        parse_utc_time(F.get("f", F.col("p_time") - 1)).alias("time"),
+        number("p_volume").alias("volume"),
+        F.when(F.col("source") == "mix", number("p_factor")).alias("emissionfactor"),
+    ).where("time is not null")
+
+
+def station_lines_from_files(
+    spark: SparkSession, path: str, glob: str = "*.txt", by_folder: bool = False
+) -> DataFrame:
     """Station observation files under ``path`` as ``station_lines``.
 
-    The station number is the first ``_<digits>_`` group of the file name.
+    The station number is the first ``_<digits>_`` group of the file name, or
+    with ``by_folder`` the name of the folder that the file is in.
     """
     lines = file_lines(spark, path, glob)
     base = F.substring_index("file_name", "/", -1)
-    station = F.regexp_extract(base, r"_([0-9]+)_", 1).cast("long")
+    folder = F.substring_index(F.substring_index("file_name", "/", -2), "/", 1)
+    station = folder.try_cast("long") if by_folder else F.regexp_extract(base, r"_([0-9]+)_", 1).cast("long")
     return lines.select(
         F.xxhash64("file_name", "line_no").alias("line_id"),
         station.alias("station_id"),
