@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
@@ -18,6 +21,8 @@ from wattcast.functions.columns import renewable_totals
 from wattcast.plans import ingest, requests
 from wattcast.plans.common import merged_readings, tables
 from wattcast.sources.exports import typed_lines
+from wattcast.sources.feed import feed_readings
+from wattcast.sources.tables import FEED_PAGES
 from wattcast.streaming.exports import (
     ingest_export_stream,
     stale_series_stream,
@@ -107,6 +112,44 @@ def test_feed_stream_equals_batch_merge(spark, sf001, scratch_dir):
     assert_same_rows(got, ingest.upsert_feed_readings(spark, sf001).toPandas())
 
 
+def feed_page(page_id, day, hour, volumes, pages=None, page=1, start=1):
+    """A made-up landing of one page: hourly volumes from 2 January 2024 on."""
+    members = [{"point": 1, "type": 2, "validfrom": f"2024-01-02 {k:02d}:00:00", "volume": v} for k, v in volumes.items()]
+    body = {"hydra:member": members} | ({"hydra:view": {"hydra:last": f"/x?a=1&page={pages}"}} if pages else {})
+    window = (1, "sun", False, dt.date(2024, 1, start), dt.date(2024, 1, 8))
+    return (page_id, *window, page, 200, dt.datetime(2024, 2, day, hour, tzinfo=dt.timezone.utc), json.dumps(body))
+
+
+@pytest.mark.parametrize("case", ["turns bad", "turns bad and good again", "fewer pages later", "more pages later"])
+def test_feed_stream_follows_windows_that_change(spark, sf0001, scratch_dir, case):
+    """Landings that come one by one give what the batch merge gives for all of them."""
+    older = feed_page(1, 1, 0, {0: 5, 1: 6}, start=2)
+    good, bad = feed_page(2, 2, 0, {0: 7, 1: 8}), feed_page(3, 3, 0, {0: None, 1: 8})
+    landings = {
+        "turns bad": [older, good, bad],
+        "turns bad and good again": [older, good, bad, feed_page(4, 4, 0, {1: 9})],
+        "fewer pages later": [older, feed_page(2, 2, 0, {0: 7}, pages=2), feed_page(3, 3, 0, {0: 7})],
+        "more pages later": [older, good, feed_page(3, 3, 0, {0: 7}, pages=2), feed_page(4, 4, 0, {1: 9}, pages=2, page=2)],
+    }[case]
+    for k in range(1, len(landings) + 1):
+        spark.createDataFrame(landings[k - 1 : k], FEED_PAGES).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        got = feed_upsert_stream(spark, f"{scratch_dir}/landing", sf0001, f"{scratch_dir}/run", 1).where("origin = 'feed'")
+        expected = feed_readings(spark.createDataFrame(landings[:k], FEED_PAGES))
+        assert_same_rows(got.select("time", "volume"), expected.select("time", "volume").toPandas())
+
+
+def test_corrected_actual_replaces_its_error(spark, scratch_dir):
+    """Made-up forecasts of two hours, one of which gets its actual twice."""
+    hour = dt.datetime(2024, 1, 1)
+    rows = [(1, 2, hour.date(), hour + dt.timedelta(hours=k), 0.5) for k in range(2)]
+    spark.createDataFrame(rows, "request_id long, item_id long, run_date date, time timestamp_ntz, mean double").write.parquet(f"{scratch_dir}/fc")
+    for k, actual in ((0, 0.9), (1, 0.6), (0, 0.7)):
+        row = [(2, hour + dt.timedelta(hours=k), actual)]
+        spark.createDataFrame(row, "item_id long, time timestamp_ntz, actual double").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/actuals")
+        score = score_stream(spark, f"{scratch_dir}/fc", f"{scratch_dir}/actuals", f"{scratch_dir}/run", 1).first()
+    assert score["n_hours"] == 2 and abs(score["mae"] - 0.15) < 1e-9
+
+
 def test_scoring_stream(spark, sf001, scratch_dir):
     fc_path = f"{scratch_dir}/forecasts"
     fc = requests.backfill_baseline_forecasts(spark, sf001)

@@ -75,22 +75,45 @@ def _bad_volume(m) -> F.Column:
     ).isNull()
 
 
-def window_pages(feed_pages: DataFrame, window=WINDOW) -> DataFrame:
-    """The chosen landing of each page, with window-level status.
+def latest_landings(pages: DataFrame, window=WINDOW) -> DataFrame:
+    """One row per window page: its latest landing (``w``, ties to the greater
+    page id) and the largest page count any landing gave (``n_page_max``).
 
-    For each window page the latest status-200 landing is used (ties to the
-    greater page id). Repeated landings are reduced by a grouped
-    ``max(struct(...))`` that combines map-side, so a page landed very many
-    times never sorts in one task; the window-level checks then see at most
-    one row per page. Columns added: ``n_pages`` (largest page count among the
-    window's 200 bodies), ``complete`` (every page 1..n present) and
-    ``has_bad_volume`` (some record of the window lacks a numeric volume).
+    ``pages`` has one row per landing, as a grouped ``max(struct(...))``
+    combines map-side, so a page landed very many times never sorts in one task.
+    Landings may be reduced in any order and in several steps (``landed_again``).
     """
-    pages = parsed_pages(feed_pages).withColumn("bad", F.exists("members", _bad_volume))
-    per_page = pages.groupBy(*window, "page").agg(
+    return pages.groupBy(*window, "page").agg(
         F.max(F.struct("fetched_at", "page_id", "members", "bad")).alias("w"),
         F.max("n_pages").alias("n_page_max"),
     )
+
+
+def decoded_landings(feed_pages: DataFrame) -> DataFrame:
+    """Status-200 landings; ``bad`` marks those with a record that lacks a numeric volume."""
+    return parsed_pages(feed_pages).withColumn("bad", F.exists("members", _bad_volume))
+
+
+def landed_again(known: DataFrame, landed: DataFrame) -> DataFrame:
+    """Reduce two tables of ``latest_landings`` to one."""
+    return known.unionByName(landed).groupBy(*WINDOW, "page").agg(
+        F.max("w").alias("w"), F.max("n_page_max").alias("n_page_max")
+    )
+
+
+def window_pages(feed_pages: DataFrame, window=WINDOW) -> DataFrame:
+    """The chosen landing of each page, with window-level status."""
+    return with_window_status(latest_landings(decoded_landings(feed_pages), window), window)
+
+
+def with_window_status(per_page: DataFrame, window=WINDOW) -> DataFrame:
+    """Add what holds for whole windows to the rows of ``latest_landings``.
+
+    The window-level checks see at most one row per page. Columns added:
+    ``n_pages`` (largest page count among the
+    window's 200 bodies), ``complete`` (every page 1..n present) and
+    ``has_bad_volume`` (some record of the window lacks a numeric volume).
+    """
     by_window = Window.partitionBy(*window)
     chosen = per_page.select(
         *window,
@@ -161,17 +184,21 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def feed_records(feed_pages: DataFrame) -> DataFrame:
     """Records of complete, unquarantined windows (before any cross-window choice)."""
-    pages = window_pages(feed_pages)
-    usable = pages.where(F.col("complete") & ~F.col("has_bad_volume"))
-    return page_records(usable)
+    return usable_records(window_pages(feed_pages))
+
+
+def usable_records(pages: DataFrame) -> DataFrame:
+    """Records of the complete, unquarantined windows among ``window_pages``."""
+    return page_records(pages.where(F.col("complete") & ~F.col("has_bad_volume")))
 
 
 def feed_readings(feed_pages: DataFrame) -> DataFrame:
-    """One reading per area, source, kind and hour from the feed.
+    """One reading per area, source, kind and hour from the feed."""
+    return newest_records(feed_records(feed_pages))
 
-    Across windows the reading fetched last wins, ties to the later window start.
-    """
-    rec = feed_records(feed_pages)
+
+def newest_records(rec: DataFrame) -> DataFrame:
+    """Across windows the reading fetched last wins, ties to the later window start."""
     return (
         rec.groupBy("point_id", "source", "is_forecast", "time")
         .agg(

@@ -1,105 +1,58 @@
 """Applying feed pages to the readings table as they are fetched.
 
-Pages of a request window arrive one by one, retries included. A window's
-records may only be applied once every page ``1..n`` has a status-200
-landing, so the stream keeps each window's pages in state
-(``applyInPandasWithState`` keyed by the window) and emits them when the
-window becomes complete, and again if a page is re-landed later. Page counts
-and the null-volume check are computed in the JVM before the state operator;
-decoding of emitted pages happens in the JVM after it.
-
-The readings table starts as the export readings. Each batch merges the
-decoded feed readings into it with the same total order as the batch merge
-(newest stamp, export on ties, then the later window), so replays and any
-batching give the same final table.
+Pages of a request window arrive one by one, retries included, and may land
+again later with other content. The stream keeps one row per window page: its
+latest landing, decoded, and the largest page count that was reported. A batch
+merges its landings into that table and rewrites only the months it touches.
+
+Readings follow from the table and the export readings: a window counts while
+every page ``1..n`` has landed and all volumes are numbers. A window that turns
+bad or grows by a page thus gives way to what other windows or the export say,
+and comes back when the missing or corrected page lands. The stream itself has
+no state that grows with the windows seen. The final table is the same for any
+batching and order, since all steps are those of the batch merge.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wattcast.functions.shipping import ship_by_value
-from wattcast.operators.readings import latest_readings
+from wattcast.operators.readings import latest_readings, merge_readings
 from wattcast.session import new_run_dir, prepare_session
-from wattcast.sinks.tables import write_partitioned
+from wattcast.sinks.tables import path_exists
 from wattcast.sources.exports import READING_KEY, typed_lines
-from wattcast.sources.feed import BODY, OK, WINDOW, _bad_volume, page_count, page_records
+from wattcast.sources.feed import (
+    WINDOW,
+    decoded_landings,
+    landed_again,
+    latest_landings,
+    newest_records,
+    usable_records,
+    with_window_status,
+)
 from wattcast.sources.tables import FEED_PAGES, landing_folder, read_table
 from wattcast.streaming.snapshots import SnapshotTable, month_of
 
-ship_by_value(__name__)
 
-
-EMITTED = T.StructType(
-    [
-        T.StructField("point_id", T.LongType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("is_forecast", T.BooleanType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("end_date", T.DateType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("window_bad", T.BooleanType()),
-        T.StructField("body", T.StringType()),
-    ]
-)
-STATE = T.StructType([T.StructField("pages", T.StringType())])
+def held_pages(spark: SparkSession, root: str) -> SnapshotTable:
+    """The latest landing of each window page, by the month in which the window starts."""
+    return SnapshotTable(spark, f"{root}/pages", [*WINDOW, "page"], month_of("start_date"))
 
 
-def _hold_pages(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the latest 200 landing of each page; emit all pages once complete."""
-    pages = json.loads(state.get[0]) if state.exists else {}
-    changed = False
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            stamp = (pd.Timestamp(row.fetched_at).value, int(row.page_id))
-            held = pages.get(str(row.page))
-            if held is None or (held[0], held[1]) < stamp:
-                pages[str(row.page)] = [stamp[0], stamp[1], int(row.n_pages), bool(row.bad), row.body]
-                changed = True
-    state.update((json.dumps(pages),))
-    n = max((p[2] for p in pages.values()), default=0)
-    complete = n > 0 and all(str(i) in pages for i in range(1, n + 1))
-    if not (changed and complete):
-        return
-    bad = any(p[3] for p in pages.values())
-    rows = []
-    for page, (stamp, page_id, _, _, body) in pages.items():
-        rows.append(
-            (*key, int(page), page_id, pd.Timestamp(stamp, tz="UTC"), bad, body)
-        )
-    out = pd.DataFrame(rows, columns=[f.name for f in EMITTED.fields])
-    out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
-    yield out
-
-
-def feed_page_stream(spark: SparkSession, source_dir: str, pattern: str, files_per_batch: int):
-    raw = (
-        spark.readStream.schema(FEED_PAGES)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-    body = F.from_json("body", BODY)
-    return raw.where(F.col("status") == OK).select(
-        *WINDOW,
-        "page",
-        "page_id",
-        "fetched_at",
-        page_count(body.getField("hydra:view").getField("hydra:last")).alias("n_pages"),
-        F.coalesce(F.exists(body.getField("hydra:member"), _bad_volume), F.lit(False)).alias("bad"),
-        "body",
-    )
+def merge_landings(table: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch of landed pages into the held ones; doing it again changes nothing."""
+    landed = latest_landings(decoded_landings(batch)).persist()
+    merged = landed
+    if table.latest_path(batch_id) is not None:
+        known = table.touched_by(landed, batch_id)
+        known = known.select(*landed.columns).join(landed.select(*table.key), table.key, "left_semi")
+        merged = landed_again(known, landed)
+    merged = merged.persist()
+    if not merged.isEmpty():
+        table.upsert(merged, batch_id)
+    merged.unpersist()
+    landed.unpersist()
 
 
 def feed_upsert_stream(
@@ -113,98 +66,39 @@ def feed_upsert_stream(
     """Apply landed feed pages to the readings table; returns the final table.
 
     Calling again with the same ``root`` resumes after the last committed
-    batch; the initial export readings are written only once.
+    batch; the initial export readings are written only once. Windows held back
+    for a volume that is no number are listed in ``root/quarantine``.
     """
     prepare_session(spark)
-    readings = SnapshotTable(spark, f"{root}/readings", READING_KEY, month_of("time"))
-    if readings.latest_path() is None:
-        export = latest_readings(
-            typed_lines(
-                read_table(spark, tables_dir, "export_rows"),
-                read_table(spark, tables_dir, "source_types"),
-            ),
-            with_count=False,
-        )
-        readings.write_version(
-            export.select(
-                *READING_KEY,
-                "volume",
-                "emissionfactor",
-                F.col("loaded_at").alias("updated_at"),
-                F.lit(1).alias("prio"),
-                F.lit(None).cast("date").alias("start_date"),
-            ),
-            -1,
-        )
-    pages = feed_page_stream(spark, source_dir, pattern, files_per_batch)
-    emitted = pages.groupBy(*WINDOW).applyInPandasWithState(
-        _hold_pages, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout
+    export_path = f"{root}/export-readings"
+    if not path_exists(spark, f"{export_path}/_SUCCESS"):
+        lines = typed_lines(read_table(spark, tables_dir, "export_rows"), read_table(spark, tables_dir, "source_types"))
+        latest_readings(lines, with_count=False).write.mode("overwrite").parquet(export_path)
+    pages = (
+        spark.readStream.schema(FEED_PAGES)
+        .option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_dir)
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        quarantined = batch.where(F.col("window_bad")).select(*WINDOW).distinct()
-        write_partitioned(
-            quarantined.withColumn("batch_id", F.lit(batch_id)),
-            f"{root}/quarantine",
-            ["batch_id"],
-        )
-        good = batch.where(~F.col("window_bad")).withColumn(
-            "members", F.from_json("body", BODY).getField("hydra:member")
-        )
-        rec = page_records(good)
-        updates = rec.select(
-            *READING_KEY,
-            "volume",
-            "emissionfactor",
-            F.col("fetched_at").alias("updated_at"),
-            F.lit(0).alias("prio"),
-            "start_date",
-            "page",
-            "pos",
-        )
-        prev = readings.touched_by(updates, batch_id)
-        keys = updates.select(*READING_KEY).distinct()
-        current = prev.join(keys, READING_KEY).withColumn("page", F.lit(None).cast("int")).withColumn(
-            "pos", F.lit(None).cast("int")
-        )
-        merged = (
-            current.unionByName(updates)
-            .groupBy(*READING_KEY)
-            .agg(
-                F.max(
-                    F.struct(
-                        "updated_at", "prio", "start_date", "page", "pos", "volume", "emissionfactor"
-                    )
-                ).alias("w")
-            )
-            .select(
-                *READING_KEY,
-                "w.volume",
-                "w.emissionfactor",
-                "w.updated_at",
-                "w.prio",
-                "w.start_date",
-            )
-        )
-        readings.upsert(merged, batch_id)
-
+    table = held_pages(spark, root)
     q = (
-        emitted.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{root}/_checkpoints/pages")
-        .foreachBatch(apply)
+        pages.writeStream.option("checkpointLocation", f"{root}/_checkpoints/pages")
+        .foreachBatch(lambda batch, batch_id: merge_landings(table, batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    final = readings.read()
-    return final.select(
-        *READING_KEY,
-        "volume",
-        "emissionfactor",
-        "updated_at",
-        F.when(F.col("prio") == 1, F.lit("export")).otherwise(F.lit("feed")).alias("origin"),
+    held = table.read()
+    if held is None:
+        held = latest_landings(decoded_landings(spark.createDataFrame([], FEED_PAGES)))
+    status = with_window_status(held)
+    bad = status.where("has_bad_volume").select(*WINDOW).distinct()
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    updates = newest_records(usable_records(status))
+    return merge_readings(spark.read.parquet(export_path), updates).select(
+        *READING_KEY, "volume", "emissionfactor", "updated_at", "origin"
     )
 
 

@@ -1,10 +1,10 @@
 """Scoring published forecasts as actual emission factors arrive.
 
 Forecasts are a static table (materialised once). Actual mix readings arrive
-as a stream of Parquet files; each is joined to the forecasts on
-``(item_id, time)`` (a stream-static join) and folded into per-request
-running sums held in Spark's state store. Each batch upserts the updated
-requests' scores; the checkpoint lets a restart continue where it stopped.
+as a stream of Parquet files; each batch is joined to the forecasts on
+``(item_id, time)`` and its errors are upserted per request and hour, so that
+an actual that arrives again, corrected, replaces its error instead of
+counting twice. The checkpoint lets a restart continue where it stopped.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from wattcast.plans.common import merged_readings, tables
 from wattcast.plans.requests import baseline_forecasts
 from wattcast.session import new_run_dir, prepare_session
-from wattcast.streaming.snapshots import SnapshotTable
+from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 ACTUALS_SCHEMA = "item_id bigint, time timestamp_ntz, actual double"
-REQUEST_KEY = ["request_id"]
+SCORED_KEY = ["request_id", "time"]
 
 
 def score_stream(
@@ -35,21 +35,21 @@ def score_stream(
         spark.readStream.schema(ACTUALS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(actuals_dir)
+        .select("item_id", "time", "actual", F.col("_metadata.file_modification_time").alias("landed_at"))
     )
-    scored = actuals.where(F.col("actual").isNotNull()).join(forecasts, ["item_id", "time"])
-    running = scored.groupBy("request_id", "item_id", "run_date").agg(
-        F.count(F.lit(1)).alias("n_hours"),
-        F.sum(F.abs(F.col("actual") - F.col("mean"))).alias("abs_error"),
-        F.max("time").alias("last_time"),
-    )
-    scores = SnapshotTable(spark, f"{root}/scores", REQUEST_KEY)
+    hours = SnapshotTable(spark, f"{root}/scored-hours", SCORED_KEY, month_of("time"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scores.upsert(batch, batch_id)
+        newest = batch.groupBy("item_id", "time").agg(F.max(F.struct("landed_at", "actual")).alias("w"))
+        scored = newest.join(forecasts, ["item_id", "time"]).select(
+            "request_id", "item_id", "run_date", "time", F.abs(F.col("w.actual") - F.col("mean")).alias("abs_error")
+        ).persist()
+        if not scored.isEmpty():
+            hours.upsert(scored, batch_id)
+        scored.unpersist()
 
     q = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/_checkpoints/scores")
+        actuals.writeStream.option("checkpointLocation", f"{root}/_checkpoints/scores")
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
@@ -57,20 +57,15 @@ def score_stream(
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    out = scores.read()
+    out = hours.read()
     if out is None:
         return spark.createDataFrame(
             [],
             "request_id bigint, item_id bigint, run_date date, n_hours bigint, "
             "mae double, last_time timestamp_ntz",
         )
-    return out.select(
-        "request_id",
-        "item_id",
-        "run_date",
-        "n_hours",
-        (F.col("abs_error") / F.col("n_hours")).alias("mae"),
-        "last_time",
+    return out.where("abs_error is not null").groupBy("request_id", "item_id", "run_date").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg("abs_error").alias("mae"), F.max("time").alias("last_time")
     )
 
 
