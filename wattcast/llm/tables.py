@@ -13,11 +13,12 @@ ROW_BITS = 33
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
-    """``texts`` as it is; from now on the session hands rows to Python 1,000 at a time.
+    """``texts`` as it is; from now on the session hands Python at most 1,000 rows or 8 MB at a time.
 
     The usual 10,000 texts take hundreds of megabytes in each task.
     """
     texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return texts
 
 

@@ -9,6 +9,7 @@ of about n**2 / 2**65, which is negligible within any set that is compared.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,6 +51,13 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[bounds[0] : bounds[-1]], bounds - bounds[0]) if len(column) else Texts(data[:0], np.zeros(1, np.int64))
 
 
+def give_back() -> None:
+    """Return freed memory to the system; a Python worker would otherwise hold it while other stages run."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
     """Runs of rows (start, length) with about ``size`` bytes of text each, or one longer text."""
     bounds = texts_of(column).bounds
@@ -58,6 +66,7 @@ def slices(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         yield at, to - at
         at = to
+    give_back()
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
