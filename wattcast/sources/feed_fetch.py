@@ -52,24 +52,31 @@ LANDED = T.StructType(
 Fetch = Callable[[int, str, bool, dt.date, dt.date, int, int], tuple[int, str]]
 
 
-def request_windows(forecast_requests: DataFrame) -> DataFrame:
-    """Distinct feed windows the chosen requests need."""
-    req = chosen_requests(forecast_requests)
-    actual = req.select(
-        F.col("item_id").alias("point_id"),
+def needed_windows(requests: DataFrame) -> DataFrame:
+    """The feed windows each chosen request needs: ``request_id`` and the window."""
+    point = F.col("item_id").alias("point_id")
+    actual = requests.select(
+        "request_id",
+        point,
         F.explode(F.array(*[F.lit(s) for s in FORECAST_SOURCES])).alias("source"),
         F.lit(False).alias("is_forecast"),
         F.date_sub("run_date", F.col("runup_days")).alias("start_date"),
         F.col("run_date").alias("end_date"),
     )
-    future = req.select(
-        F.col("item_id").alias("point_id"),
+    future = requests.select(
+        "request_id",
+        point,
         F.explode(F.array(*[F.lit(s) for s in RENEWABLE_SOURCES])).alias("source"),
         F.lit(True).alias("is_forecast"),
         F.col("run_date").alias("start_date"),
         F.date_add("run_date", F.ceil(F.col("horizon_hours") / 24).cast("int")).alias("end_date"),
     )
-    return actual.unionByName(future).distinct()
+    return actual.unionByName(future)
+
+
+def request_windows(forecast_requests: DataFrame) -> DataFrame:
+    """Distinct feed windows the chosen requests need."""
+    return needed_windows(chosen_requests(forecast_requests)).drop("request_id").distinct()
 
 
 def _fetcher(fetch: Fetch, max_attempts: int):
