@@ -112,3 +112,7 @@ def test_later_landings_leave_past_runs_alone(spark, data_root, scratch_dir):
         frame.write.parquet(f"{scratch_dir}/{name}.parquet")
     assert len(before) > 0
     assert_same_rows(training.forecast_input_training_set(spark, scratch_dir), before)
+
+
+def test_too_few_rows_for_any_model(spark, sf0001):
+    assert experiments.compare_training_inputs(spark, sf0001).count() == 0

@@ -38,7 +38,8 @@ def product_sums(rows: DataFrame, group: str, columns: list[str]) -> dict[Hashab
             for value, part in frame.groupby(group):
                 x = part[columns].to_numpy(float)
                 totals[value] = totals.get(value, 0) + x.T @ x
-        yield pd.DataFrame({group: list(totals), "sums": [x.tobytes() for x in totals.values()]})
+        if totals:
+            yield pd.DataFrame({group: list(totals), "sums": [x.tobytes() for x in totals.values()]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(x) for x in frame["sums"]], axis=0)
@@ -80,9 +81,9 @@ def error_sums(rows: DataFrame, group: str, terms: list[str], target: str, model
                 sums = [np.full(error.shape[1], float(len(part))), np.abs(error).sum(0), error.sum(0), np.full(error.shape[1], np.abs(actual).sum())]
                 for name, *x in zip(names[value], *sums, strict=True):
                     totals[value, name] = totals.get((value, name), 0) + np.array(x)
-        keys = list(totals)
-        found = np.array(list(totals.values())).reshape(-1, 4)
-        yield pd.DataFrame({group: [k[0] for k in keys], "model": [k[1] for k in keys]} | dict(zip(SUMS, found.T, strict=True)))
+        keys, found = list(totals), np.array(list(totals.values()))
+        if keys:
+            yield pd.DataFrame({group: [k[0] for k in keys], "model": [k[1] for k in keys]} | dict(zip(SUMS, found.T, strict=True)))
 
     kind = rows.schema[group].dataType.simpleString()
     schema = f"{group} {kind}, model string, " + ", ".join(f"{x} double" for x in SUMS)
