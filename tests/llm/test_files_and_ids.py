@@ -5,18 +5,22 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.texts import documents, frame
+from tests.llm.texts import documents, frame, prose
+from wattcast.llm.files import open_file
 from wattcast.llm.sentencepiece_ids import decoded_texts, read_model, with_ids
 from wattcast.llm.sharding import interleaved_shards
+from wattcast.llm.tables import lowest_hashes
 from wattcast.llm.token_files import IdFile, read_ids, write_ids
 from wattcast.llm.warc import read_archives, records, write_archives
 
@@ -76,6 +80,34 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     assert payloads == {b"<p>same</p>": 2, b"": 1, ("é" * 30_000).encode(): 1}
 
 
+def test_archived_pages_share_a_trained_dictionary(spark, scratch_dir):
+    # Invented pages of one layout, as a site would have.
+    html = lambda k: f"<html><head><title>Item {k}</title></head><body><div class='item'>{prose(k, 40)}</div></body></html>"
+    pages = [(k, f"http://shop.example/{k}", html(k)) for k in range(600)]
+    files = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch_dir)
+    found = {}
+    for row in files.collect():
+        with open_file(row["path"]) as f:
+            magic, size = struct.unpack("<II", f.read(8))
+            assert magic == 0x184D2A5D and size > 1000
+            dictionary, first = f.read(size), f.read(1 << 16)
+        assert zstandard.get_frame_parameters(first).dict_id == zstandard.ZstdCompressionDict(dictionary).dict_id() != 0
+        found |= {fields["WARC-Target-URI"]: payload.decode() for fields, _, payload in records(row["path"])}
+    assert found == {url: text for _, url, text in pages}
+
+
+def test_no_pages_make_no_archives(spark, scratch_dir):
+    assert read_archives(write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir)).count() == 0
+
+
+def test_samples_hold_the_rows_with_the_lowest_hashes(spark):
+    rows = spark.range(50_000, numPartitions=40).withColumn("hash", F.xxhash64("id"))
+    every = sorted((r["hash"], r["id"]) for r in rows.collect())
+    assert [(r["hash"], r["id"]) for r in lowest_hashes(rows, 300, "id").collect()] == every[:300]
+    assert lowest_hashes(rows.limit(10), 300, "id").count() == 10
+    assert lowest_hashes(rows.limit(0), 300, "id").count() == 0
+
+
 def test_shards_have_equal_sizes_and_the_same_mixture(spark):
     rows = [(k, None, "a" if k % 3 else f"s{k % 5}") for k in range(997)] + [(5, None, None)] * 3
     found = interleaved_shards(frame(spark, rows).drop("text"), 10).collect()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattcast.llm.tables import in_small_batches, written
+from wattcast.llm.tables import in_small_batches, lowest_hashes, written
 from wattcast.llm.trees import Trees, fit_trees
 from wattcast.llm.words import SEPARATOR, STEP, counted, mixed, slices, span_hashes, texts_of, windows, words_of
 
@@ -111,7 +111,7 @@ def fit_quality(counted_documents: DataFrame, labels: DataFrame) -> Trees:
     or belong to no document are passed over; without any, no document is bad.
     """
     usable = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = counted_documents.join(usable, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    rows = lowest_hashes(counted_documents.join(usable, "doc_id"), LABELLED_ROWS, "doc_id")
     table = rows.select("counts.*", "quality").toArrow()
     found = features({k: table[k].to_numpy() for k in COUNTS})
     return fit_trees(found, (table["quality"].to_numpy() == 0).astype(float), AGAINST)

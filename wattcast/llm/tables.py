@@ -37,6 +37,19 @@ def one_task_each(files: DataFrame) -> DataFrame:
     return files.repartition(max(1, files.count()), "path")
 
 
+def lowest_hashes(rows: DataFrame, n: int, *key: str) -> DataFrame:
+    """At most ``n`` of the rows: those whose keys have the lowest hashes.
+
+    A limit alone would move ``n`` rows of every partition. The hashes below
+    which about 2 * ``n`` rows lie are known from the number of rows, so only
+    those are moved, whatever the number of partitions.
+    """
+    share = 2 * n / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.xxhash64(*key) < int(share * 2**64) - 2**63)
+    return rows.orderBy(F.xxhash64(*key), *key).limit(n)
+
+
 def small_side(table: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """Mark a written narrow table for broadcasting if it has at most ``rows`` rows."""
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from wattcast.llm.files import create, open_file
 from wattcast.llm.segments import KnownParts, encoded
-from wattcast.llm.tables import in_small_batches, one_task_each, written
+from wattcast.llm.tables import in_small_batches, lowest_hashes, one_task_each, written
 from wattcast.llm.words import joined, pieces
 from wattcast.session import new_run_dir
 
@@ -67,7 +67,7 @@ class Encoder:
 def trained_dictionary(documents: DataFrame, definition: str, end_id: int) -> bytes:
     """A Zstandard dictionary for id arrays, or nothing if there are too few to train on."""
     short = documents.where(F.length("text") <= SAMPLE_CHARS)
-    rows = short.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(SAMPLE_DOCUMENTS).toArrow()
+    rows = lowest_hashes(short, SAMPLE_DOCUMENTS, "doc_id").select("text").toArrow()
     samples = [x.tobytes() for x in Encoder(definition, end_id).arrays(rows["text"].combine_chunks())]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

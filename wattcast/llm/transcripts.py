@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import written
+from wattcast.llm.tables import lowest_hashes, written
 
 ROLES = ("system", "user", "assistant")
 NAMES = {
@@ -75,7 +75,7 @@ def fit_speakers(labelled: DataFrame) -> Speakers:
     count, so that nothing is impossible.
     """
     usable = labelled.where(F.col("role").isin(*ROLES) & (F.length("text") > 0)).select("conv_id", "turn", "role", "text")
-    sample = usable.orderBy(F.xxhash64("conv_id", "turn"), "conv_id", "turn").limit(LABELLED_TURNS)
+    sample = lowest_hashes(usable, LABELLED_TURNS, "conv_id", "turn")
     after = usable.select("conv_id", (F.col("turn") - 1).alias("turn"), F.col("role").alias("next_role")).dropDuplicates(["conv_id", "turn"])
     first, step, line = np.ones(STATES), np.ones((STATES, STATES)), np.ones((STATES, SYMBOLS))
     for row in sample.join(after, ["conv_id", "turn"], "left").toLocalIterator():

@@ -16,6 +16,8 @@ from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattcast.llm.tables import lowest_hashes
+
 FEATURES = 1 << 15
 SIZES = (3, 4, 5)
 # At most this many labelled URLs are used, those with the lowest hashes.
@@ -67,7 +69,7 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel | None:
     Returns None if the usable labels are all alike or missing.
     """
     usable = with_parts(labelled.select("url", F.col("bad").cast("double").alias("bad")).dropna())
-    sample = usable.orderBy(F.xxhash64("url"), "url", "bad").limit(LABELLED_URLS)
+    sample = lowest_hashes(usable, LABELLED_URLS, "url", "bad")
     if sample.select("bad").distinct().count() < 2:
         return None
     # The marks ^, | and $ tell the ends of host and path from their middles.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.llm.files import create, open_file
-from wattcast.llm.tables import one_task_each, written
+from wattcast.llm.tables import lowest_hashes, one_task_each, written
 from wattcast.llm.words import pieces
 from wattcast.session import new_run_dir
 
@@ -67,7 +67,7 @@ def parsed(data: bytes) -> tuple[dict[str, str], int, bytes]:
 def trained_dictionary(pages: DataFrame) -> bytes:
     """A Zstandard dictionary for page records, or nothing if there are too few to train on."""
     short = pages.where(F.length("html") <= SAMPLE_CHARS)
-    rows = short.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    rows = lowest_hashes(short, SAMPLE_PAGES, "page_id").collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [record(r.page_id, r.url, r.html.encode(), None) for r in rows]).as_bytes()
     except zstandard.ZstdError:
