@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, frame, prose, shingles
+from wattcast.llm import decontamination, passages
 from wattcast.llm import near_copies as near
-from wattcast.llm import passages
 from wattcast.llm.components import components
 from wattcast.llm.decontamination import benchmark_leaks, without_leaks
 from wattcast.llm.passages import without_repeats
@@ -167,3 +167,17 @@ def test_every_exact_item_is_found(spark):
     found = benchmark_leaks(frame(spark, rows), spark.createDataFrame([*items, (None, items[3][1])], "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found if r["item_id"] is not None} == {(10_000 + k // 20 * 20, k) for k in range(600)}
     assert [r["doc_id"] for r in found if r["item_id"] is None] == [10_000]
+
+
+def test_items_in_several_blocks(spark, monkeypatch):
+    """Blocks end by number of items or by length, and the result is that of one block."""
+    items = [(k, prose(6000 + k, 8 + k)) for k in range(60)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(k, f"{prose(7000 + k, 30)} {items[k][1]} {prose(8000 + k, 30)}" if k % 2 else prose(k, 60), "a") for k in range(60)]
+    expected = sorted(map(tuple, benchmark_leaks(frame(spark, rows), table).collect()))
+    assert [r[:2] for r in expected] == [(k, k) for k in range(1, 60, 2)]
+    for name, bound in (("ITEMS_AT_ONCE", 25), ("SHINGLES_AT_ONCE", 1)):
+        monkeypatch.setattr(decontamination, name, bound)
+        assert len(decontamination.item_blocks(table, 75)) > 1
+        assert sorted(map(tuple, benchmark_leaks(frame(spark, rows), table).collect())) == expected
+        assert sorted(r["doc_id"] for r in without_leaks(frame(spark, rows), table).collect()) == list(range(0, 60, 2))

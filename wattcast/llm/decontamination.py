@@ -11,6 +11,7 @@ of a few shingles would be missed now and then, so each of theirs is looked up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattcast.llm.files import create, open_file
+from wattcast.llm.tables import written
 from wattcast.llm.words import mixed, pieces, shingle_lists, slices
+from wattcast.session import new_run_dir
 
 HASHES = 64
 BLOCK = 8
 # Items searched for at once; more are taken in further passes over the documents.
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE, SHINGLES_AT_ONCE = 20_000, 4_000_000
 # Cells of the table that tells whether any item has a minimum.
 CELLS = 1 << 18
 LEAK = "doc_id long, item_id long, n_shared long, n_item long"
@@ -103,17 +107,34 @@ def candidates(shingles: np.ndarray, text_of_block: np.ndarray, starts: np.ndarr
 
 
 class Items:
-    """A bounded list of items (id, distinct shingles) to search for."""
+    """The items of one file. It is read where they are searched for, so that a plan holds only its path."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], percent: int):
-        self.ids, self.sets, self.percent = [x[0] for x in items], [x[1] for x in items], percent
-        self.classes: list[SizeClass] = []
-        self.short: ShortItems | None = None
+    def __init__(self, path: str, percent: int):
+        self.path, self.percent = path, percent
 
-    def found_in(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
+    @cached_property
+    def ids(self) -> list[int | None]:
+        return self.table["item_id"].to_pylist()
+
+    @cached_property
+    def table(self) -> pa.Table:
+        with open_file(self.path) as file:
+            return pa.ipc.open_stream(file).read_all()
+
+    @cached_property
+    def sets(self) -> list[np.ndarray]:
+        return [x.values.to_numpy() for x in self.table["shingles"]]
+
+    @cached_property
+    def classes(self) -> list[SizeClass]:
+        return size_classes(self.sets)
+
+    @cached_property
+    def short(self) -> ShortItems:
+        return ShortItems.of(self.sets)
+
+    def found_in(self, texts: pa.Array) -> list[tuple[int, int | None, int, int]]:
         """Number of the text, item id, shared shingles and shingles of the item, for each leak."""
-        if self.short is None:
-            self.classes, self.short = size_classes(self.sets), ShortItems.of(self.sets)
         lists = list(shingle_lists(texts))
         full = [k for k, x in enumerate(lists) if len(x)]
         if not full:
@@ -131,25 +152,45 @@ class Items:
         return rows
 
 
-def item_blocks(items: DataFrame, percent: int) -> Iterator[Items]:
-    """The items with words, ``ITEMS_AT_ONCE`` at a time."""
-    block = []
-    for row in items.select("item_id", "text").toLocalIterator():
-        shingles = next(shingle_lists(pa.array([row["text"]], pa.string())))
-        if len(shingles):
-            block.append((row["item_id"], np.unique(shingles)))
-        if len(block) == ITEMS_AT_ONCE:
-            yield Items(block, percent)
-            block = []
-    if block:
-        yield Items(block, percent)
+def item_blocks(items: DataFrame, percent: int) -> list[Items]:
+    """Write the distinct shingles of all items with words to files of about ``ITEMS_AT_ONCE`` items.
+
+    Only the paths come back. A file ends early if its items are very long.
+    """
+    folder = new_run_dir(items.sparkSession, "items")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sets = [], []
+
+        def saved() -> pa.RecordBatch:
+            ends = np.cumsum([0, *map(len, sets)])
+            block = pa.table({"item_id": pa.array(ids, pa.int64()), "shingles": pa.LargeListArray.from_arrays(ends, np.concatenate(sets))})
+            path, file = create(folder, ".items")
+            with file, pa.ipc.new_stream(file, block.schema) as out:
+                out.write_table(block)
+            return pa.RecordBatch.from_pydict({"path": [path]})
+
+        for batch in pieces(batches):
+            for item_id, shingles in zip(batch["item_id"].to_pylist(), shingle_lists(batch["text"]), strict=True):
+                if len(shingles):
+                    ids.append(item_id)
+                    sets.append(np.unique(shingles))
+            if sum(map(len, sets)) >= SHINGLES_AT_ONCE:
+                yield saved()
+                ids, sets = [], []
+        if sets:
+            yield saved()
+
+    rows = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    dealt = rows.repartition(1 + items.count() // ITEMS_AT_ONCE)
+    return [Items(row["path"], percent) for row in dealt.mapInArrow(write, "path string").collect()]
 
 
 def leaks_of(documents: DataFrame, block: Items) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             if rows := block.found_in(batch["text"]):
-                text, *others = map(pa.array, zip(*rows, strict=True))
+                text, *others = (pa.array(x, pa.int64()) for x in zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(text), *others], ["doc_id", "item_id", "n_shared", "n_item"])
 
     return documents.select("doc_id", "text").mapInArrow(find, LEAK)
@@ -163,8 +204,9 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 75) -
     with A-Z lower-cased. An item or document of fewer than five words is one
     shingle, so a shorter item is found only where it is the whole document. Items
     or documents without words are never found. Repeated rows are found each.
-    The items are the stated questions: they are taken in blocks of
-    ``ITEMS_AT_ONCE``, each in one pass over the documents.
+    An item without an id is found too. The items are the stated questions:
+    they are taken in blocks of ``ITEMS_AT_ONCE``, each in one pass over the
+    documents.
     """
     result = documents.sparkSession.createDataFrame([], LEAK)
     for block in item_blocks(items, percent):
@@ -173,8 +215,14 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, percent: int = 75) -
 
 
 def without_leaks(documents: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
-    """The rows of ``documents`` in which no item is found, with their columns."""
-    for block in item_blocks(items, percent):
+    """The rows of ``documents`` in which no item is found, with their columns.
+
+    What one block of items leaves is written before the next block is searched
+    for, so that a task never holds more than one.
+    """
+    for k, block in enumerate(item_blocks(items, percent)):
+        if k:
+            documents = written(documents, "documents-without-leaks")
 
         @F.arrow_udf("boolean")
         def clean(texts: pa.Array) -> pa.Array:
