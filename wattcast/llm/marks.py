@@ -66,6 +66,11 @@ def from_table(table: pa.Table) -> Packed:
     return Packed(*(np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()))
 
 
+def sent_back(rows: Packed, home: np.ndarray) -> pa.RecordBatch:
+    """All marks of each row to its document's bucket, and nothing to any other, which would receive rows from every task."""
+    return as_table(list(dealt(rows, home, np.repeat(home, rows.sizes))))
+
+
 def shared_marks(documents: DataFrame, marks_of: Callable[[pa.Array], Iterator[np.ndarray]], n_bytes: int) -> DataFrame:
     """``key``, ``n_marks``, ``shared`` for each row of ``documents``, which has ``key`` (a long) and ``text``.
 
@@ -108,8 +113,7 @@ def shared_marks(documents: DataFrame, marks_of: Callable[[pa.Array], Iterator[n
         sizes = np.bincount(owner, minlength=len(rows.keys)).astype(np.int32)
         has = sizes > 0
         left = Packed(rows.totals[has], rows.keys[has], sizes[has], rows.marks[shared])
-        answered = -1 - home(left.keys)
-        return pa.Table.from_batches([as_table(list(dealt(left, np.full(len(left.keys), buckets), np.repeat(answered, left.sizes))))])
+        return pa.Table.from_batches([sent_back(left, -1 - home(left.keys))])
 
     def gather(table: pa.Table) -> pa.Table:
         """One row for each document, with all its shared marks."""
