@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
-from wattcast.llm.marks import Packed, sent_back
+from wattcast.llm.marks import Packed, dealt, sent_back
 
 
 def test_answers_go_to_their_documents_only():
@@ -14,3 +16,20 @@ def test_answers_go_to_their_documents_only():
     assert batch["bucket"].to_pylist() == [-3, -1]
     assert [np.frombuffer(x, np.int64).tolist() for x in batch["keys"].to_pylist()] == [[7, 9], [8]]
     assert [np.frombuffer(x, np.uint32).tolist() for x in batch["marks"].to_pylist()] == [[0, 1, 3], [2]]
+
+
+def test_dealing_does_not_take_rows_times_buckets():
+    """Passing over all rows for each bucket would take minutes here."""
+    n, buckets = 400_000, 4000
+    rng = np.random.default_rng(0)
+    rows = Packed(np.ones(n, np.int32), np.arange(n), np.ones(n, np.int32), np.arange(n, dtype=np.uint32))
+    home, bucket = rng.integers(0, buckets, n), rng.integers(0, buckets, n)
+    began = time.process_time()
+    found = dict(dealt(rows, home, bucket))
+    assert time.process_time() - began < 5
+    for b in (0, buckets - 1):
+        assert found[b].marks.tolist() == np.flatnonzero(bucket == b).tolist()
+        assert found[b].keys.tolist() == np.flatnonzero((bucket == b) | (home == b)).tolist()
+        assert found[b].keys[found[b].totals >= 0].tolist() == np.flatnonzero(home == b).tolist()
+    none = np.zeros(0, np.int64)
+    assert not list(dealt(Packed(none, none, none, none), none, none))

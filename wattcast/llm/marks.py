@@ -45,15 +45,25 @@ class Packed(NamedTuple):
 
 
 def dealt(rows: Packed, owner_bucket: np.ndarray, mark_bucket: np.ndarray) -> Iterator[tuple[int, Packed]]:
-    """Split rows by bucket: marks by their own, and rows with totals by ``owner_bucket`` too."""
-    owner = np.repeat(np.arange(len(rows.keys)), rows.sizes)
+    """Split rows by bucket: marks by their own, and rows with totals by ``owner_bucket`` too.
+
+    The work and what is sent grow with the marks, not with rows times buckets.
+    """
+    n = max(1, len(rows.keys))
+    home = owner_bucket * n + np.arange(len(rows.keys))
     order = np.argsort(mark_bucket, kind="stable")
-    for b in np.union1d(mark_bucket, owner_bucket):
-        at = order[slice(*np.searchsorted(mark_bucket[order], [b, b + 1]))]
-        sizes = np.bincount(owner[at], minlength=len(rows.keys)).astype(np.int32)
-        has = (sizes > 0) | (owner_bucket == b)
-        totals = np.where(owner_bucket == b, rows.totals, -1).astype(np.int32)
-        yield int(b), Packed(totals[has], rows.keys[has], sizes[has], rows.marks[at])
+    # A place is a row in a bucket; each has its marks side by side.
+    marked = (mark_bucket * n + np.repeat(np.arange(len(rows.keys)), rows.sizes))[order]
+    places = np.union1d(marked, home)
+    ends = np.searchsorted(marked, places, "right")
+    sizes = np.diff(ends, prepend=0).astype(np.int32)
+    bucket, row = np.divmod(places, n)
+    totals = np.where(np.isin(places, home), rows.totals[row], -1).astype(np.int32)
+    names, first = np.unique(bucket, return_index=True)
+    bounds = np.append(first, len(places))
+    ends, marks = np.append(0, ends), rows.marks[order]
+    for b, i, j in zip(names.tolist(), bounds[:-1], bounds[1:], strict=True):
+        yield b, Packed(totals[i:j], rows.keys[row[i:j]], sizes[i:j], marks[ends[i] : ends[j]])
 
 
 def as_table(rows: list[tuple[int, Packed]]) -> pa.RecordBatch:
