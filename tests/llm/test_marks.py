@@ -5,8 +5,10 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from wattcast.llm.marks import Packed, dealt, sent_back
+from wattcast.llm.passages import by_marks
 
 
 def test_answers_go_to_their_documents_only():
@@ -33,3 +35,14 @@ def test_dealing_does_not_take_rows_times_buckets():
         assert found[b].keys[found[b].totals >= 0].tolist() == np.flatnonzero(home == b).tolist()
     none = np.zeros(0, np.int64)
     assert not list(dealt(Packed(none, none, none, none), none, none))
+
+
+def test_much_text_in_a_group_is_compared_in_parts():
+    """Marks stay whole, and no part has more than the limit and one mark."""
+    mark = np.random.default_rng(1).integers(0, 40, 500)
+    table = pa.table({"mark": mark, "start": np.zeros(500, np.int64), "stop": np.full(500, 51), "row": np.arange(500)})
+    parts = list(by_marks(table, 2000))
+    most = 100 * np.bincount(mark).max()
+    assert all(100 * len(x) <= 2000 + most for x in parts)
+    assert sum(len(set(x["mark"].to_pylist())) for x in parts) == len(set(mark))
+    assert sorted(k for x in parts for k in x["row"].to_pylist()) == list(range(500))

@@ -115,6 +115,17 @@ def earliest(stretches: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return result[np.arange(ends[-1]) + np.repeat(first - ends[:-1], runs)], ends
 
 
+def by_marks(table: pa.Table, size: int = GROUP_BYTES) -> Iterator[pa.Table]:
+    """Cut stretches between marks into parts of about ``size`` bytes, or one mark with more."""
+    table = table.take(pa.array(np.argsort(table["mark"].to_numpy(), kind="stable")))
+    mark, sizes = table["mark"].to_numpy(), table["stop"].to_numpy() - table["start"].to_numpy() + RUN - 1
+    first = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
+    part = (np.cumsum(sizes) - sizes)[first] // size
+    cuts = first[np.append(True, part[1:] != part[:-1])]
+    for i, j in zip(cuts, np.append(cuts[1:], len(mark)), strict=True):
+        yield table.slice(i, j - i)
+
+
 def single_runs(stretches: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``start`` and ``stop`` of each run in ``stretches`` that a smaller id has too.
 
@@ -175,6 +186,10 @@ def repeated_runs(documents: DataFrame, n_bytes: int) -> DataFrame:
             )
 
     def compare(table: pa.Table) -> pa.Table:
+        """Runs have equals only under their own mark, so a group with much text is compared in parts."""
+        return pa.concat_tables([compare_part(x) for x in by_marks(table)])
+
+    def compare_part(table: pa.Table) -> pa.Table:
         coded = table["stretch"].combine_chunks().dictionary_encode()
         number, ids = coded.indices.to_numpy(), table["doc_id"].to_numpy()
         least = np.full(len(coded.dictionary), NO_ID)
@@ -198,7 +213,7 @@ def repeated_runs(documents: DataFrame, n_bytes: int) -> DataFrame:
     known, open_ = sent.where("mark is null").select("doc_id", "text_key", "start", "stop"), sent.where("mark is not null")
     sizes = open_.groupBy("mark").agg(F.sum(F.col("stop") - F.col("start") + RUN - 1).alias("n_bytes"))
     heavy = small_side(written(sizes.where(F.col("n_bytes") > GROUP_BYTES).select("mark"), "heavy-marks"))
-    light = open_.join(heavy, "mark", "left_anti").select(F.pmod("mark", F.lit(groups)).alias("group"), "doc_id", "text_key", "start", "stop", "stretch")
+    light = open_.join(heavy, "mark", "left_anti").select(F.pmod("mark", F.lit(groups)).alias("group"), "mark", "doc_id", "text_key", "start", "stop", "stretch")
     spans = light.groupBy("group").applyInArrow(compare, span).unionAll(known).unionAll(single_runs(open_.join(heavy, "mark", "left_semi")))
     return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
