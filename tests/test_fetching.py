@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from wattcast.functions.shipping import ship_by_value
-from wattcast.plans.fetching import land_forecast_inputs
+from wattcast.plans.fetching import fetched_inputs, land_forecast_inputs
 from wattcast.session import prepare_session
 from wattcast.sources.tables import FORECAST_REQUESTS, GRID_POINTS, WEATHER_BLOCKS
 
@@ -31,12 +31,27 @@ def feed(point_id, source, is_forecast, start_date, end_date, page, attempt):
     return 200, json.dumps({"hydra:member": members} | last)
 
 
-def test_requests_get_all_inputs_or_a_reason(spark, scratch_dir):
-    prepare_session(spark)
+def made_up_requests(spark):
     asked = {"as_of": DAY, "requested_at": DAY, "horizon_hours": 30, "runup_days": 1}
     rows = [tuple({"request_id": 10 * k, "point_id": k, **asked}[f.name] for f in FORECAST_REQUESTS.fields) for k in range(1, 5)]
+    return spark.createDataFrame(rows, FORECAST_REQUESTS)
+
+
+def test_fetched_records_are_not_broadcast(spark, scratch_dir, capsys):
+    """They grow with what the feed returns, and would pass through Spark's driver."""
+    prepare_session(spark)
+    empty = [spark.createDataFrame([], x) for x in (WEATHER_BLOCKS, GRID_POINTS)]
+    # Files have a known size; tables made here have none and are never broadcast.
+    made_up_requests(spark).write.parquet(f"{scratch_dir}/requests")
+    fetched_inputs(spark.read.parquet(f"{scratch_dir}/requests"), feed, *empty)[0].explain()
+    joins = [x for x in capsys.readouterr().out.splitlines() if "Join" in x and "end_date" in x]
+    assert joins and all("SortMergeJoin" in x for x in joins)
+
+
+def test_requests_get_all_inputs_or_a_reason(spark, scratch_dir):
+    prepare_session(spark)
     empty = [spark.createDataFrame([], x) for x in (WEATHER_BLOCKS, GRID_POINTS)]
-    found = land_forecast_inputs(spark.createDataFrame(rows, FORECAST_REQUESTS), feed, *empty, scratch_dir).collect()
+    found = land_forecast_inputs(made_up_requests(spark), feed, *empty, scratch_dir).collect()
     values = {(r["request_id"], r["is_forecast"], r["time"]): (r["total_volume"], r["emissionfactor"], r["volume_green"]) for r in found}
     before, start = dt.datetime(2024, 3, 9), dt.datetime(2024, 3, 10)
     hour = dt.timedelta(hours=1)

@@ -56,7 +56,9 @@ def fetched_inputs(
         checked.withColumn("fault", fault).where("fault is not null").groupBy("request_id").agg(F.array_sort(F.collect_set("fault")).alias("reasons"))
     )
     good = requests.join(failed, "request_id", "left_anti")
-    hours = needs.join(good.select("request_id", "item_id", "run_date", "run_start", "horizon_hours"), "request_id").join(records, WINDOW)
+    hours = needs.join(good.select("request_id", "item_id", "run_date", "run_start", "horizon_hours"), "request_id")
+    # Spark sizes what was fetched by the list of windows and would broadcast it.
+    hours = hours.join(records.hint("merge"), WINDOW)
     # The last day of a window may reach beyond the horizon.
     hours = hours.where(~F.col("is_forecast") | (F.col("time") < plus_hours("run_start", F.col("horizon_hours"))))
     value = lambda source, column: F.max(F.when(F.col("source") == source, F.col(column)))
