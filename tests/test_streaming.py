@@ -195,3 +195,13 @@ def test_snapshot_rewrites_only_touched_partitions(spark, scratch_dir):
     assert got == [(1, jan, 1.0), (2, feb, 3.0), (3, feb, 4.0)]
     written = sorted(p.rsplit("=", 1)[1] for p in glob.glob(f"{scratch_dir}/snap/v_*1_*/_part=*"))
     assert written == ["202402", "202402"]
+
+
+def test_export_streams_keep_no_growing_state(spark, sf0001, scratch_dir):
+    """Spark would hold every reading in memory and save it again with each batch."""
+    source = f"{scratch_dir}/landing"
+    split_table(f"{sf0001}/export_rows.parquet", source, 2, "loaded_at", descending=True)
+    for name, stream in (("readings", ingest_export_stream),):
+        root = f"{scratch_dir}/{name}"
+        assert stream(spark, source, sf0001, root, 1).count() > 0
+        assert os.path.isdir(f"{root}/_checkpoints/readings") and not os.path.exists(f"{root}/_checkpoints/readings/state")

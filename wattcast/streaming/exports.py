@@ -1,13 +1,13 @@
 """Streaming jobs over export lines as they land.
 
 Export files land as Parquet under a folder; the stream picks up new files.
-Readings are a streaming aggregation keyed by ``(point_id, source,
-is_forecast, time)`` holding ``max(struct(loaded_at, file_name, line_no,
-values))`` and the line count: the same total order as the batch ingest, so
-the final table does not depend on arrival order or batch boundaries, and a
-line arriving after a later-loaded line for its key cannot replace it.
-Spark keeps that state in the checkpoint; a restart resumes from the last
-committed batch without losing or double-counting lines.
+Each batch is merged into the readings table, where a reading keeps
+``loaded_at``, ``file_name`` and ``line_no`` of its line and the line count:
+the same total order as the batch ingest, so the final table does not depend
+on arrival order or batch boundaries, and a line arriving after a later-loaded
+line for its key cannot replace it. The streams keep no state that grows with
+the readings. A batch is merged with what the batches before it left, so a
+restart neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from wattcast.sources.tables import EXPORT_ROWS, landing_folder, read_table
 from wattcast.streaming.snapshots import SnapshotTable, month_of
 
 
-# Landed files that one micro-batch takes; a long backlog is worked off in few batches.
-FILES_PER_BATCH = 100
+# Landed files that one micro-batch takes. Each batch rewrites the months it
+# touches, so a long backlog is worked off in few batches.
+FILES_PER_BATCH = 10_000
 
 
 def export_line_stream(
@@ -43,6 +44,19 @@ def export_line_stream(
     return typed_lines(raw, read_table(spark, tables_dir, "source_types"))
 
 
+def merge_lines(table: SnapshotTable, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Merge a batch of typed lines into the readings; doing it again changes nothing.
+
+    Returns all readings of the months that the batch touches.
+    """
+    line = ["loaded_at", "file_name", "line_no", "volume", "emissionfactor"]
+    seen = lines.where(F.col("time").isNotNull()).select(*READING_KEY, *line, F.lit(1).cast("long").alias("n_lines"))
+    if table.read(batch_id) is not None:
+        seen = seen.unionByName(table.touched_by(seen, batch_id).select(*seen.columns))
+    merged = seen.groupBy(*READING_KEY).agg(F.max(F.struct(*line)).alias("w"), F.sum("n_lines").alias("n_lines"))
+    return table.write_version(merged.select(*READING_KEY, "w.*", "n_lines"), batch_id)
+
+
 def _readings_state(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("time").isNotNull())
@@ -88,15 +102,14 @@ def ingest_export_stream(
     readings = SnapshotTable(spark, f"{root}/readings", READING_KEY, month_of("time"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        readings.upsert(batch, batch_id)
+        merge_lines(readings, batch, batch_id)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         rows = quarantined_lines(batch).withColumn("batch_id", F.lit(batch_id))
         write_partitioned(rows, f"{root}/quarantine", ["batch_id"])
 
     q1 = (
-        _readings_state(lines)
-        .writeStream.outputMode("update")
+        lines.writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/_checkpoints/readings")
         .foreachBatch(upsert)
         .trigger(availableNow=True)

@@ -106,14 +106,15 @@ class SnapshotTable:
 
     # ------------------------------------------------------------ writing
 
-    def write_version(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` (all rows of the partitions it holds) as a new version."""
+    def write_version(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``df`` (all rows of the partitions it holds) as a new version, and return it as written."""
         path = f"{self.root}/v_{batch_id:012d}_{uuid.uuid4().hex[:8]}"
         # every task writes its share of each partition: a month of all areas
         # is never funnelled through one task
         df.withColumn(PART, self.partition).sortWithinPartitions(PART).write.partitionBy(
             PART
         ).parquet(path)
+        return self._read_parts([path], df.schema).select(*df.columns)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Replace the rows of the updated keys with ``updates`` (full values),
