@@ -201,7 +201,7 @@ def test_export_streams_keep_no_growing_state(spark, sf0001, scratch_dir):
     """Spark would hold every reading in memory and save it again with each batch."""
     source = f"{scratch_dir}/landing"
     split_table(f"{sf0001}/export_rows.parquet", source, 2, "loaded_at", descending=True)
-    for name, stream in (("readings", ingest_export_stream),):
+    for name, stream in (("readings", ingest_export_stream), ("totals", lambda *a: zone_totals_stream(*a[:4], 60, a[4]))):
         root = f"{scratch_dir}/{name}"
         assert stream(spark, source, sf0001, root, 1).count() > 0
         assert os.path.isdir(f"{root}/_checkpoints/readings") and not os.path.exists(f"{root}/_checkpoints/readings/state")

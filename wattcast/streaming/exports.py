@@ -57,27 +57,6 @@ def merge_lines(table: SnapshotTable, lines: DataFrame, batch_id: int) -> DataFr
     return table.write_version(merged.select(*READING_KEY, "w.*", "n_lines"), batch_id)
 
 
-def _readings_state(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where(F.col("time").isNotNull())
-        .groupBy(*READING_KEY)
-        .agg(
-            F.max(
-                F.struct("loaded_at", "file_name", "line_no", "volume", "emissionfactor")
-            ).alias("w"),
-            F.count(F.lit(1)).alias("n_lines"),
-        )
-        .select(
-            *READING_KEY,
-            "w.volume",
-            "w.emissionfactor",
-            "w.loaded_at",
-            "w.file_name",
-            "n_lines",
-        )
-    )
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -155,37 +134,20 @@ def zone_totals_stream(
     A line is dropped when it lands more than ``late_days`` after its hour
     ended (judged from its own times, so the result does not depend on
     arrival order); dropped lines are counted per batch in ``root/dropped``.
-    Each batch upserts the readings, then recomputes the zone totals of just
-    the zones and hours it touched.
+    Each batch is merged into the readings, and the zone totals of the months
+    it touched are computed again from them.
     """
     prepare_session(spark)
     lines = export_line_stream(spark, source_dir, tables_dir, files_per_batch, pattern)
     limit = F.timestamp_add("DAY", F.lit(late_days), plus_hours("time", 1)).cast("timestamp")
     too_late = F.col("time").isNotNull() & (F.col("loaded_at") > limit)
     grid_points = read_table(spark, tables_dir, "grid_points")
-    zones = grid_points.select("point_id", "zone").dropDuplicates(["point_id"])
     readings = SnapshotTable(spark, f"{root}/readings", READING_KEY, month_of("time"))
     totals = SnapshotTable(spark, f"{root}/zone_totals", ZONE_KEY, month_of("time"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        readings.upsert(batch, batch_id)
-        current = readings.read()
-        touched = (
-            batch.where(~F.col("is_forecast"))
-            .select("point_id", "time")
-            .join(zones, "point_id")
-            .select("zone", "time")
-            .distinct()
-        )
-        rows = (
-            current.where(~F.col("is_forecast"))
-            .join(zones, "point_id")
-            .join(touched, ["zone", "time"])
-            .drop("zone")
-        )
-        training = renewable_totals(wide_actuals(rows))
-        updated = zone_hourly(training, grid_points)
-        totals.upsert(updated, batch_id)
+        current = merge_lines(readings, batch, batch_id)
+        totals.write_version(zone_hourly(renewable_totals(wide_actuals(current)), grid_points), batch_id)
 
     def count_dropped(batch: DataFrame, batch_id: int) -> None:
         counts = batch.agg(F.count(F.lit(1)).alias("n_dropped")).withColumn(
@@ -194,8 +156,8 @@ def zone_totals_stream(
         write_partitioned(counts, f"{root}/dropped", ["batch_id"])
 
     q1 = (
-        _readings_state(lines.where(~too_late))
-        .writeStream.outputMode("update")
+        lines.where(~too_late)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/_checkpoints/readings")
         .foreachBatch(apply)
         .trigger(availableNow=True)
