@@ -79,8 +79,13 @@ def request_windows(forecast_requests: DataFrame) -> DataFrame:
     return needed_windows(chosen_requests(forecast_requests)).drop("request_id").distinct()
 
 
+# Answers that a task holds before it hands them on.
+ANSWERS_HELD = 100
+
+
 def _fetcher(fetch: Fetch, max_attempts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [f.name for f in LANDED.fields]
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
@@ -96,7 +101,10 @@ def _fetcher(fetch: Fetch, max_attempts: int):
                     )
                     if status == OK:
                         break
-            yield pd.DataFrame(rows, columns=[f.name for f in LANDED.fields])
+                if len(rows) >= ANSWERS_HELD:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
