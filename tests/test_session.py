@@ -9,3 +9,9 @@ def test_a_task_reads_little_of_a_shuffle(spark):
     """Decoded pages take some 40 times what they take in a shuffle, and a task sorts them."""
     prepare_session(spark)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_a_task_reads_little_of_a_file(spark):
+    """Export lines are sorted before they are first combined, in the task that reads them."""
+    prepare_session(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
