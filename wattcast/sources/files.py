@@ -70,14 +70,18 @@ _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _fields(line) -> F.Column:
-    """CSV fields of a line: split on commas outside quotes, then unquote."""
+    """CSV fields of a line: split on commas outside quotes, then unquote.
+
+    Most lines have no quotes, and each of their commas separates fields.
+    """
     raw = F.split(line, _FIELD_SEPARATOR)
-    return F.transform(
+    unquoted = F.transform(
         raw,
         lambda x: F.regexp_replace(
             F.regexp_replace(F.trim(x), r'^"(.*)"$', "$1"), '""', '"'
         ),
     )
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.transform(F.split(line, ","), lambda x: F.trim(x)))
 
 
 def export_rows_from_csv(
@@ -178,20 +182,19 @@ def raw_series_files(spark: SparkSession, path: str, source_types: DataFrame) ->
     production types do, as does a file without the columns it needs.
     """
     name, folder = F.substring_index("file_name", "/", -1), F.substring_index(F.substring_index("file_name", "/", -2), "/", 1)
-    raw = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.split(F.regexp_replace("value", "\\r?\\n$", ""), "\\r?\\n").alias("lines"))
-    )
-    header = _fields(F.regexp_replace(F.col("lines")[0], "^\ufeff", ""))
-    prefixes = source_types.where(F.col("source").isin(*FORECAST_SOURCES)).select("source", F.col("file_prefix").alias("prefix"))
     yearly = F.regexp_extract(name, r"^(.+)-[0-9]{4}-hourly\.csv$", 1)
+
+    def found(kind: str, text) -> DataFrame:
+        reader = spark.read.format(kind).option("wholetext", "true").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+        return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), text.cast("string").alias("text"))
+
+    # There may be very many other files; they are listed, but not opened.
+    raw = found("text", F.col("value")).where(yearly != "").unionByName(found("binaryFile", F.lit(None)).where(yearly == ""))
+    header = _fields(F.regexp_replace(F.substring_index("text", "\n", 1), "^\ufeff|\r$", ""))
+    prefixes = source_types.where(F.col("source").isin(*FORECAST_SOURCES)).select("source", F.col("file_prefix").alias("prefix"))
     files = raw.select(
         "file_name",
-        "lines",
+        "text",
         folder.try_cast("long").alias("item_id"),
         yearly.alias("prefix"),
         *[F.array_position(header, x).cast("int").alias(p) for p, x in (("p_time", TIME_HEADER), ("p_volume", VOLUME_HEADER), ("p_factor", FACTOR_HEADER))],
@@ -207,7 +210,9 @@ def raw_series_files(spark: SparkSession, path: str, source_types: DataFrame) ->
 
 def raw_series_lines(files: DataFrame) -> DataFrame:
     """``(item_id, source, time, volume, emissionfactor)`` for every line with a time of the usable files."""
-    lines = files.where("reason is null").select("item_id", "source", "p_time", "p_volume", "p_factor", F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line"))
+    text = F.split(F.regexp_replace("text", "\\r?\\n$", ""), "\\r?\\n")
+    usable = files.where("prefix != '' and reason is null").select("item_id", "source", "p_time", "p_volume", "p_factor", text.alias("lines"))
+    lines = usable.select("item_id", "source", "p_time", "p_volume", "p_factor", F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line"))
     fields = lines.withColumn("f", _fields(F.col("line")))
     number = lambda place: nan_to_null(F.get("f", F.col(place) - 1).try_cast("double"))
     return fields.select(
