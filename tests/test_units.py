@@ -256,3 +256,15 @@ def test_filter_time_range_is_half_open(spark, sf001):
     got = filter_time_range(spark, sf001).agg(F.min("time"), F.max("time")).first()
     assert got[0] >= dt.datetime(2024, 12, 24)
     assert got[1] < dt.datetime(2024, 12, 31)
+
+
+def test_pages_of_one_file_are_decoded_by_several_tasks(spark):
+    """A file may hold very many pages that only one task can read; the bodies are made up."""
+    pages = spark.range(64).coalesce(1).selectExpr(
+        "id as page_id", "1L as point_id", "'sun' as source", "false as is_forecast", "date'2024-01-01' as start_date",
+        "date'2024-01-02' as end_date", "int(id) as page", "200 as status", "timestamp'2024-01-03' as fetched_at", "'{\"hydra:member\": []}' as body",
+    )
+    found = feed.parsed_pages(pages)
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1
+    assert sum(r["count"] for r in sizes) == 64

@@ -53,9 +53,20 @@ def page_count(last_link) -> F.Column:
     return F.coalesce(F.when(last_link.isNotNull(), n), F.lit(1))
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Deal pages out evenly before they are decoded.
+
+    Decoded pages are sorted to find the latest landing. A file may hold very
+    many pages that only one task can read; that task must not sort them all.
+    Up to 200 parts are written as they come, without being held in memory.
+    """
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(min(parts, 200), "page_id")
+
+
 def parsed_pages(feed_pages: DataFrame) -> DataFrame:
     """Status-200 landings with their decoded records and page count."""
-    ok = feed_pages.where(F.col("status") == OK)
+    ok = spread_pages(feed_pages.where(F.col("status") == OK))
     body = F.from_json("body", BODY)
     return ok.select(
         "page_id",
