@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from wattcast.functions.columns import parse_utc_time
-from wattcast.operators import series
+from wattcast.operators import regression, series
 from wattcast.operators.align import outer_align
 from wattcast.operators.readings import latest_readings, merge_readings
 from wattcast.session import use_utc
@@ -268,3 +268,10 @@ def test_pages_of_one_file_are_decoded_by_several_tasks(spark):
     sizes = found.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1
     assert sum(r["count"] for r in sizes) == 64
+
+
+def test_missing_hour_indicators_are_looked_for_once(spark):
+    rows = regression.with_indicators(spark.sql("select true as weekend, timestamp_ntz'2024-01-06 05:00:00' as time union all select true, null"))
+    found = regression.complete_cases(rows, ["weekend_num", *regression.HOUR_INDICATORS])
+    assert [r["hour_5"] for r in found.collect()] == [1.0]
+    assert found._jdf.queryExecution().analyzed().toString().count("isnotnull(hour_") == 1

@@ -24,6 +24,16 @@ ship_by_value(__name__)
 SUMS = ["n", "abs_error", "error", "abs_actual"]
 
 
+def matrices(frame: pd.DataFrame, group: str, columns: list[str]):
+    """Each value of ``group`` with the ``columns`` of its rows as a matrix; rows without a value are left out."""
+    codes, values = pd.factorize(frame[group])
+    order = np.argsort(codes, kind="stable")
+    rows, codes = frame[columns].to_numpy(float)[order], codes[order]
+    ends = np.searchsorted(codes, np.arange(-1, len(values)), "right")
+    for value, start, end in zip(values, ends, ends[1:]):
+        yield value, rows[start:end]
+
+
 def product_sums(rows: DataFrame, group: str, columns: list[str]) -> dict[Hashable, np.ndarray]:
     """For each value of ``group`` the sums of products of every two columns.
 
@@ -35,8 +45,7 @@ def product_sums(rows: DataFrame, group: str, columns: list[str]) -> dict[Hashab
     def partial(frames):
         totals: dict[Hashable, np.ndarray] = {}
         for frame in frames:
-            for value, part in frame.groupby(group):
-                x = part[columns].to_numpy(float)
+            for value, x in matrices(frame, group, columns):
                 totals[value] = totals.get(value, 0) + x.T @ x
         if totals:
             yield pd.DataFrame({group: list(totals), "sums": [x.tobytes() for x in totals.values()]})
@@ -71,19 +80,18 @@ def error_sums(rows: DataFrame, group: str, terms: list[str], target: str, model
     weights = {g: np.stack(list(m.values()), 1) for g, m in models.items() if m}
 
     def score(frames):
-        totals: dict[tuple, np.ndarray] = {}
+        totals: dict[Hashable, np.ndarray] = {}  # the sums of a group's models side by side
         for frame in frames:
-            for value, part in frame.groupby(group):
+            for value, x in matrices(frame, group, [*terms, target]):
                 if value not in weights:
                     continue
-                actual = part[target].to_numpy(float)[:, None]
-                error = part[terms].to_numpy(float) @ weights[value] - actual
-                sums = [np.full(error.shape[1], float(len(part))), np.abs(error).sum(0), error.sum(0), np.full(error.shape[1], np.abs(actual).sum())]
-                for name, *x in zip(names[value], *sums, strict=True):
-                    totals[value, name] = totals.get((value, name), 0) + np.array(x)
-        keys, found = list(totals), np.array(list(totals.values()))
-        if keys:
-            yield pd.DataFrame({group: [k[0] for k in keys], "model": [k[1] for k in keys]} | dict(zip(SUMS, found.T, strict=True)))
+                actual = x[:, -1:]
+                error = x[:, :-1] @ weights[value] - actual
+                n = np.ones(error.shape[1])
+                sums = np.stack([len(x) * n, np.abs(error).sum(0), error.sum(0), np.abs(actual).sum() * n])
+                totals[value] = totals.get(value, 0) + sums
+        for value, sums in totals.items():
+            yield pd.DataFrame({group: [value] * len(names[value]), "model": names[value]} | dict(zip(SUMS, sums, strict=True)))
 
     kind = rows.schema[group].dataType.simpleString()
     schema = f"{group} {kind}, model string, " + ", ".join(f"{x} double" for x in SUMS)

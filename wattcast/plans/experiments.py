@@ -39,7 +39,8 @@ def forecaster_age_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A model knows the rows before its Monday only; the first has a week's worth of them at least.
     """
-    rows = complete_cases(model_rows(training_rows(tables(spark, tables_dir))), [TARGET, *TERMS])
+    training = cut_lineage(training_rows(tables(spark, tables_dir)))  # read for the hours, their grid and its bounds
+    rows = complete_cases(model_rows(training), [TARGET, *TERMS])
     monday = F.date_sub(F.to_date("time"), F.weekday("time"))
     rows = cut_lineage(rows.select(monday.alias("scored_week"), *TERMS, TARGET))
     columns = [*TERMS, TARGET]
