@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattcast.llm.files import create, open_file
-from wattcast.llm.segments import KnownParts, encoded
+from wattcast.llm.segments import NONE_KNOWN, Known, KnownParts, before_words_and_signs, encoded
 from wattcast.llm.tables import in_small_batches, lowest_hashes, one_task_each, written
 from wattcast.llm.words import joined, pieces
 from wattcast.session import new_run_dir
@@ -39,20 +39,25 @@ DICTIONARY_BYTES = 64 << 10
 # Text encoded at once; bounds the arrays of a Python worker.
 ENCODED_BYTES = 4 << 20
 # The dictionary is fitted on this many documents (those with the lowest
-# hashes), of at most this many characters each.
+# hashes), of at most this many characters each. The ids of their words are
+# known to every task from the start.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2000, 20_000
 
 
 class Encoder:
-    """Token ids of texts, as arrays of the narrowest unsigned type that fits."""
+    """Token ids of texts, as arrays of the narrowest unsigned type that fits.
 
-    def __init__(self, definition: str, end_id: int):
+    ``first`` may hold what an encoder of the same definition has learnt.
+    """
+
+    def __init__(self, definition: str, end_id: int, first: Known = NONE_KNOWN):
         self.own, self.end_id = Tokenizer.from_str(definition), end_id
         n_ids = self.own.get_vocab_size()
         added = self.own.get_added_tokens_decoder()
         # In the vocabulary each character stands for one byte.
         spelled = [len(added[k].content.encode()) if k in added else len(self.own.id_to_token(k) or "") for k in range(n_ids)]
-        self.known = KnownParts(self.encode, np.array(spelled))
+        self.known = KnownParts(self.encode, np.array(spelled), first)
+        self.cuts = before_words_and_signs("".join(x.content for x in added.values()).encode())
         self.kind = "<u2" if max(n_ids, end_id + 1) <= 1 << 16 else "<u4"
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -60,19 +65,21 @@ class Encoder:
 
     def arrays(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text (null: empty), followed by the end id."""
-        for ids in encoded(column, self.known):
+        for ids in encoded(column, self.known, self.cuts):
             yield np.append(ids, self.end_id).astype(self.kind)
 
 
-def trained_dictionary(documents: DataFrame, definition: str, end_id: int) -> bytes:
-    """A Zstandard dictionary for id arrays, or nothing if there are too few to train on."""
+def learnt(documents: DataFrame, definition: str, end_id: int) -> tuple[bytes, Known]:
+    """From a sample: a Zstandard dictionary for id arrays (empty if there are too few to train on), and the ids of words."""
     short = documents.where(F.length("text") <= SAMPLE_CHARS)
     rows = lowest_hashes(short, SAMPLE_DOCUMENTS, "doc_id").select("text").toArrow()
-    samples = [x.tobytes() for x in Encoder(definition, end_id).arrays(rows["text"].combine_chunks())]
+    encoder = Encoder(definition, end_id)
+    samples = [x.tobytes() for x in encoder.arrays(rows["text"].combine_chunks())]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        dictionary = b""
+    return dictionary, encoder.known.earliest()
 
 
 def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -86,7 +93,7 @@ def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int =
     it doesn't name comes from a task that was run again, and is not read.
     """
     documents = in_small_batches(documents).select("doc_id", "text")
-    dictionary = trained_dictionary(documents, definition, end_id)
+    dictionary, words = learnt(documents, definition, end_id)
     uri, out = create(folder, ".dictionary")
     with out:
         out.write(dictionary)
@@ -97,7 +104,7 @@ def write_ids(documents: DataFrame, definition: str, folder: str, end_id: int =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["RAYON_NUM_THREADS"] = threads
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        encoder = Encoder(definition, end_id)
+        encoder = Encoder(definition, end_id, words)
         path, file, doc_ids, ends, counts, end, size = "", None, [], [], [], HEADER, 2
         for batch in pieces(joined(batches, ENCODED_BYTES), size=ENCODED_BYTES):
             if file is None:
